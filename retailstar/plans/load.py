@@ -199,17 +199,29 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
 
 
 def _audit(candidate: DataFrame, dims: dict[str, DataFrame]) -> list:
-    """Error-level findings on the staged tables, all evaluated by one Spark job."""
-    price = (candidate.where(F.col("price_raw").isNull() | F.col("price").isNull()
-                             | (F.abs(F.col("price")) >= PRICE_LIMIT))
-             .agg(F.count(F.lit(1)).cast("long").alias("n"))
-             .select(F.lit("fact_sales.price missing or out of range").alias("finding"), "n"))
+    """Error-level findings on the staged tables (an empty list passes).
+
+    One aggregation per table evaluates all of that table's rules at once: NOT NULL and
+    length rules, and key uniqueness as ``count(key) > count(distinct key)``.  The fact
+    rules are the price domain and article orphans (a left anti join).
+    """
+    parts = []
+    for table, df in dims.items():
+        checks = [(f"{table}.{c}.not_null", F.count_if(F.col(c).isNull())) for c in schemas.NOT_NULL_RULES.get(table, [])]
+        checks += [(f"{table}.{c}.max_length", F.count_if(F.coalesce(F.length(F.col(c)) > n, F.lit(False))))
+                   for c, n in schemas.MAX_LENGTH_RULES.get(table, {}).items()]
+        checks += [(f"{t}.{c}.repeated", F.count(F.col(c)) - F.count_distinct(F.col(c)))
+                   for t, c in schemas.UNIQUE_KEYS if t == table]
+        parts.append(df.agg(*[expr.cast("long").alias(f"c{i}") for i, (_, expr) in enumerate(checks)])
+                     .select(F.explode(F.array(*[F.struct(F.lit(name).alias("finding"), F.col(f"c{i}").alias("n"))
+                                                 for i, (name, _) in enumerate(checks)])).alias("r"))
+                     .select("r.*"))
+    price = candidate.agg(F.count_if(F.col("price_raw").isNull() | F.col("price").isNull()
+                                     | (F.abs(F.col("price")) >= PRICE_LIMIT)).cast("long").alias("n")) \
+        .select(F.lit("fact_sales.price.missing_or_out_of_range").alias("finding"), "n")
     orphans = audits.article_orphans(candidate, dims["dim_article"]).select(
-        F.lit("fact_sales.article_sk orphans").alias("finding"), F.col("violations").alias("n"))
-    uniq = audits.key_uniqueness(dims, [k for k in schemas.UNIQUE_KEYS if k[0] != "fact_sales"]).select(
-        F.concat_ws(".", "table_name", "key_column", F.lit("repeated")).alias("finding"),
-        F.col("repeated_values").alias("n"))
-    domains = audits.column_domains(dict(dims)).select(
-        F.concat_ws(".", "table_name", "column_name", "rule").alias("finding"), F.col("violations").alias("n"))
-    findings = price.unionByName(orphans).unionByName(uniq).unionByName(domains).where(F.col("n") > 0)
-    return [tuple(r) for r in findings.collect()]
+        F.lit("fact_sales.article_sk.orphans").alias("finding"), F.col("violations").alias("n"))
+    findings = parts[0]
+    for part in parts[1:] + [price, orphans]:
+        findings = findings.unionByName(part)
+    return [tuple(r) for r in findings.where(F.col("n") > 0).collect()]

@@ -11,6 +11,7 @@ per process and source folder and reused by every report.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from retailstar.plans.load import LoadRejected, LoadResult, LoadStopped, load_ba
 from retailstar.plans.star import Star, facts_with_natural_keys, sales_star_view
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schemas import MONEY_SUM_TYPE, PRICE_TYPE
-from retailstar.session import fresh_dir
+from retailstar.session import checkpoint_root, fresh_dir
 from retailstar.sources import tables
 from retailstar.sources.csv_landing import parse_lines
 from retailstar.sources.files import select_files
@@ -147,6 +148,16 @@ def purchase_line_validation_job(spark, src):
     return spark.read.parquet(out).where(~F.col("passed")).drop("passed")
 
 
+def quarantine_summary_job(spark, src):
+    """Rejected purchase lines per validation reason and sale month (null when the date is
+    missing): where the feed's data-quality problems sit over time."""
+    checked = validate_lines(_purchases(spark, src, identity=False), _shoppers(spark, src), _articles(spark, src))
+    return (checked.where(F.col("reason").isNotNull())
+            .groupBy("reason", F.trunc("t_dat", "month").alias("sales_month"))
+            .agg(F.count(F.lit(1)).cast("long").alias("lines"))
+            .orderBy("reason", F.asc_nulls_first("sales_month")))
+
+
 def customer_file_duplicates_job(spark, src):
     return duplicate_customer_rows(_shoppers(spark, src), tables.read_shopper_updates(spark, src))
 
@@ -438,6 +449,10 @@ def growth_extremes_by_cohort_job(spark, src):
     return reports.growth_extremes_by_cohort(reports.monthly_growth(standard_star(spark, src)))
 
 
+def group_revenue_by_cohort_channel_job(spark, src):
+    return reports.group_revenue_by_cohort_channel(standard_star(spark, src))
+
+
 def cohort_shift_after_updates_job(spark, src):
     """How customer-attribute deliveries move past revenue between cohorts."""
     star = standard_star(spark, src)
@@ -457,11 +472,16 @@ def approx_product_type_ranking_job(spark, src):
     return approx.approx_product_type_ranking(standard_star(spark, src))
 
 
+def datasets_root(spark, src: str, kind: str) -> str:
+    """Stable folder of the datasets published from ``src``, so a rerun replaces them."""
+    return f"{checkpoint_root(spark)}/datasets/{kind}-{hashlib.md5(src.encode()).hexdigest()[:12]}"
+
+
 def report_refresh_job(spark, src):
     """Publish the five analysis reports as datasets; returns rows written per report."""
-    return publish.refresh_reports(standard_star(spark, src), fresh_dir(spark, "reports"))
+    return publish.refresh_reports(standard_star(spark, src), datasets_root(spark, src, "reports"))
 
 
 def dashboard_refresh_job(spark, src):
     """Publish the dashboard's import datasets; returns rows written per dataset."""
-    return publish.refresh_dashboard(standard_star(spark, src), fresh_dir(spark, "dashboard"))
+    return publish.refresh_dashboard(standard_star(spark, src), datasets_root(spark, src, "dashboard"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -149,8 +150,13 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
     facts_path = wh.path("_staging", load_id, "fact_sales")
     committed = False
     try:
-        for table, df in dims.items():
-            staged[table] = wh.stage_dimension(table, df)
+        # The four dimension writes are independent Spark jobs: submit them together.
+        with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            futures = {table: pool.submit(wh.stage_dimension, table, df) for table, df in dims.items()}
+        failures = [f.exception() for f in futures.values() if f.exception() is not None]
+        staged.update({t: f.result() for t, f in futures.items() if f.exception() is None})
+        if failures:
+            raise failures[0]
         stored_dims = {t: wh.read_staged(t, p) for t, p in staged.items()}
         # The fact count is observed while the facts are staged (after the range
         # exchange, so the exchange's sampling pass does not count twice).

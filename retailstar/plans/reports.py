@@ -293,3 +293,23 @@ def cohort_shift(star: Star, updated_customers: DataFrame) -> DataFrame:
             .groupBy("cohort_before", "cohort_after")
             .agg(F.count(F.lit(1)).cast("long").alias("customers"), money(F.sum("rev")).alias("revenue"))
             .orderBy(F.asc_nulls_last("cohort_before"), F.asc_nulls_last("cohort_after")))
+
+
+def group_revenue_by_cohort_channel(star: Star) -> DataFrame:
+    """Revenue, volume and revenue share per (cohort, sales channel, normalised product
+    group): which garment groups carry each generation's spending in store and online.
+    Non-null cohorts; a null group is its own row."""
+    per = star.fact.groupBy("customer_sk", "article_sk", "channel_sk").agg(
+        F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"))
+    per_cohort = (per.join(star.cohorts(), "customer_sk")
+                  .groupBy("generation_cohort", "article_sk", "channel_sk")
+                  .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
+    groups = star.dim_article.select("article_sk", upper_trimmed("product_group_name").alias("product_group"))
+    grouped = (per_cohort.join(groups, "article_sk")
+               .join(star.dim_channel.select("channel_sk", "sales_channel_id"), "channel_sk")
+               .groupBy("generation_cohort", "sales_channel_id", "product_group")
+               .agg(money(F.sum("rev")).alias("revenue"), F.sum("n").cast("long").alias("sales_count")))
+    total = money(F.sum("revenue").over(Window.partitionBy("generation_cohort", "sales_channel_id")))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    return (grouped.withColumn("revenue_share", share)
+            .orderBy("generation_cohort", "sales_channel_id", F.desc("revenue"), F.asc_nulls_last("product_group")))

@@ -38,6 +38,7 @@ from retailstar.operators.dimensions import (
 )
 from retailstar.operators.extract import customer_sample
 from retailstar.operators.facts import build_facts, stored_fact_columns
+from retailstar.operators.joins import small_side
 from retailstar.operators.merge import insert_if_absent, type1_upsert
 from retailstar.operators.validation import split_valid
 from retailstar.plans.warehouse import Warehouse
@@ -116,7 +117,7 @@ def _received_lines(wh: Warehouse, batch: DataFrame, load_id: str) -> DataFrame:
     mine = batch.select(*RECEIVED_COLUMNS)
     if stored is None:
         return mine
-    days = batch.select(F.col("t_dat")).distinct()
+    days = small_side(batch.select(F.col("t_dat")).distinct())
     earlier = (stored.where(F.col("load") != F.lit(load_id))
                .join(days, "t_dat", "left_semi").select(*RECEIVED_COLUMNS))
     return earlier.unionByName(mine)

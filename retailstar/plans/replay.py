@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.money import to_price
 from retailstar.functions.text import padded_article_key
+from retailstar.operators.joins import small_side
 from retailstar.operators.validation import split_valid
 from retailstar.plans.load import load_batch
 from retailstar.plans.warehouse import Warehouse
@@ -39,8 +40,9 @@ def replayed_facts(lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -
     resolvable = (valid.withColumn("_delivery", delivery_day())
                   .join(customers, "customer_id", "left_semi")
                   .join(catalogue, "article_id", "left_semi"))
-    # One row per sale date: small, so the join back is a broadcast at run time.
-    last = resolvable.groupBy("t_dat").agg(F.max("_delivery").alias("_delivery"))
+    # One row per sale date: broadcast after a size check, so the lines are not shuffled
+    # by day (one day may hold a third of them).
+    last = small_side(resolvable.groupBy("t_dat").agg(F.max("_delivery").alias("_delivery")))
     kept = resolvable.join(last, ["t_dat", "_delivery"])
     return kept.select(F.col("t_dat").alias("full_date"), F.col("customer_id").alias("customer_id_nk"),
                        padded_article_key("article_id").alias("article_id_nk"), "sales_channel_id",

@@ -7,16 +7,17 @@ Lines that cannot be read (wrong field count, malformed quoting, a value that fa
 its type) go to a quarantine frame with a reason instead of failing the job.
 
 All parsing is built-in regular-expression and array functions, so it runs in the JVM;
-the header is attached to each line by a window over its file (files are small, and
-spreading by file keeps every task bounded).
+the header and the file choice come from small per-file and per-folder tables joined by
+broadcast, so lines are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.schemas import LANDED_PURCHASES
+from retailstar.operators.joins import small_side
 from retailstar.sources.files import qualifies, split_path
 from retailstar.sources.tables import NULL_TOKENS
 
@@ -53,21 +54,21 @@ def parse_lines(lines: DataFrame, keyword: str = "transactions",
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     folder, base = split_path(F.col("file_name"))
+    # Two small tables instead of windows over the lines: the chosen file of each folder
+    # and the header of each chosen file.  Both are broadcast after a size check, so the
+    # lines themselves are never shuffled, however large one folder or file is.
+    chosen = small_side(lines.select(folder.alias("folder"), "file_name", qualifies(base, keyword).alias("ok"))
+                        .groupBy("folder").agg(F.min(F.when(F.col("ok"), F.col("file_name"))).alias("file_name"))
+                        .where(F.col("file_name").isNotNull()).select("file_name"))
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    # Both windows cluster by folder, so one shuffle serves the file choice and the
-    # header.  Each line is split once, before the header window: the window is a plan
-    # boundary, so the split is not re-evaluated for every field that is read later.
-    by_folder = Window.partitionBy("folder")
-    by_file = Window.partitionBy("folder", "file_name")
-    staged = (lines
-              .withColumn("folder", folder)
-              .withColumn("chosen", F.min(F.when(qualifies(base, keyword), F.col("file_name"))).over(by_folder))
-              .where(F.col("file_name") == F.col("chosen"))
-              .withColumn("text", text)
+    # Each line is split once, below the header join; expressions above the join read the
+    # resulting array instead of re-running the split for every field.
+    picked = (lines.join(chosen, "file_name", "left_semi").withColumn("text", text)
               .withColumn("fields", _fields(F.col("text")))
-              .withColumn("well_formed", F.col("text").rlike(LINE_PATTERN))
-              .withColumn("header_fields", F.max(F.when(F.col("line_no") == 1, F.col("fields"))).over(by_file))
-              .where((F.col("line_no") > 1) & (F.col("text") != ""))
+              .withColumn("well_formed", F.col("text").rlike(LINE_PATTERN)))
+    headers = small_side(picked.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header_fields")))
+    staged = (picked.where((F.col("line_no") > 1) & (F.col("text") != ""))
+              .join(headers, "file_name", "left")
               .select("file_name", "line_no", "line", "well_formed",
                       F.col("header_fields").isNull().alias("no_header"), "header_fields", "fields"))
 

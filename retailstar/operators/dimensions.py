@@ -50,15 +50,6 @@ def check_unique(df: DataFrame, key: str, what: str) -> None:
         raise DuplicateKeyError(f"{what}: {key} repeated, e.g. {[r[key] for r in repeated]}")
 
 
-def median_age(customers: DataFrame, age_col: str = "age") -> float | None:
-    """Exact median of the non-null ages (NaN counts as missing); mean of the middle two
-    for an even count.  Spark's exact percentile keeps a value-to-count map, which stays
-    small because ages take few distinct values."""
-    a = F.col(age_col)
-    row = customers.select(F.median(F.when(~F.isnan(a), a)).alias("m")).first()
-    return None if row is None or row["m"] is None else float(row["m"])
-
-
 def with_filled_age(customers: DataFrame, fill: float | None) -> DataFrame:
     """Fill missing ages, derive the cohort from the unrounded age, store it rounded."""
     a = F.col("age")

@@ -24,8 +24,6 @@ SALE_BUCKETS = 1024
 _DAY_SHIFT = 1 << 42
 _BUCKET_SHIFT = 1 << 32
 
-LOOKUP_REASONS = ["unknown_customer", "unknown_article", "unknown_channel"]
-
 FACT_COLUMNS = ["sale_id", "date_sk", "customer_sk", "article_sk", "channel_sk", "price"]
 
 
@@ -92,7 +90,7 @@ def with_sale_ids(facts: DataFrame, order: tuple[str, str] = (LINE_FILE, LINE_RO
             .drop("_n"))
 
 
-def stored_fact_columns(facts: DataFrame) -> list[Column]:
+def stored_fact_columns(facts: DataFrame | None = None) -> list[Column]:
     """Projection to the stored fact schema; the price becomes decimal(10,6)."""
     return [F.col("sale_id"), F.col("date_sk"), F.col("customer_sk"), F.col("article_sk"),
             F.col("channel_sk"), F.col("price").cast(PRICE_TYPE).alias("price")]

@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 KEY_BUCKETS = 1024
 
 
-def max_key(existing: DataFrame | None, sk: str) -> int:
-    """Largest stored surrogate key, 0 for an empty or absent table (a driver scalar)."""
-    if existing is None:
-        return 0
-    row = existing.agg(F.max(sk).alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
 def number_new_keys(new_keys: DataFrame, nk: str, sk: str, existing: DataFrame | None = None,
                     start_after: int = 0, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Give each distinct ``nk`` of ``new_keys`` a distinct integer above the largest

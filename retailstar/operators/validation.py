@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from retailstar.functions.money import to_price
 from retailstar.schemas import PRICE_LIMIT
 
-# Reasons, in the order the rules are tried.
-ROW_REASONS = ["missing_date", "missing_customer", "missing_price", "price_out_of_range", "missing_channel"]
-LOOKUP_REASONS = ["unknown_customer", "unknown_article"]
-
-
 def price_out_of_range(price: Column) -> Column:
     """Negative, at least the stored limit, or rounding up to it at six places."""
     return (price < 0) | (price >= PRICE_LIMIT) | (F.abs(to_price(price, wide=True)) >= PRICE_LIMIT)

@@ -37,7 +37,7 @@ from retailstar.operators.dimensions import (
     build_dim_date,
 )
 from retailstar.operators.extract import customer_sample
-from retailstar.operators.facts import build_facts, stored_fact_columns
+from retailstar.operators.facts import resolve_facts, stored_fact_columns, with_sale_ids
 from retailstar.operators.joins import small_side
 from retailstar.operators.merge import insert_if_absent, type1_upsert
 from retailstar.operators.validation import split_valid
@@ -49,6 +49,8 @@ log = logging.getLogger(__name__)
 
 CUSTOMER_ATTRIBUTES = ["age", "generation_cohort", "club_member_status", "fashion_news_frequency", "postal_code"]
 RECEIVED_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id", LINE_FILE, LINE_ROW]
+STAGED_FACT_COLUMNS = ["date_sk", "customer_sk", "article_sk", "channel_sk", "price", "price_raw",
+                       "t_dat", LINE_FILE, LINE_ROW]
 RECEIVED_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("article_id", T.LongType()),
@@ -159,13 +161,14 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         if failures:
             raise failures[0]
         stored_dims = {t: wh.read_staged(t, p) for t, p in staged.items()}
-        # The fact count is observed while the facts are staged (after the range
-        # exchange, so the exchange's sampling pass does not count twice).
+        # Facts are resolved once and staged; sale ids are assigned when they are written,
+        # so the range partitioning's sampling pass re-reads the staged files instead of
+        # re-running the lookups.  The fact count is observed during staging.
         fact_lines = _received_lines(wh, batch, load_id) if rebuild_touched_days else batch
-        facts = build_facts(fact_lines, stored_dims["dim_customer"], stored_dims["dim_article"],
-                            stored_dims["dim_channel"])
+        facts = resolve_facts(fact_lines, stored_dims["dim_customer"], stored_dims["dim_article"],
+                              stored_dims["dim_channel"])
         fact_obs = Observation(f"facts-{uuid.uuid4().hex}")
-        (facts.select(*[c for c in schemas.FACT_SALES.fieldNames() if c != "price"], "price", "price_raw")
+        (facts.select(*STAGED_FACT_COLUMNS)
          .observe(fact_obs, F.count(F.lit(1)).alias("facts"))
          .write.mode("errorifexists").parquet(facts_path))
         candidate = spark.read.parquet(facts_path)
@@ -188,7 +191,7 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         if keep_received:
             wh.write_per_load("received_lines", load_id, batch.select(*RECEIVED_COLUMNS), ["t_dat"])
         inserted = int(fact_obs.get["facts"])
-        wh.replace_fact_days(candidate.select(*stored_fact_columns(candidate)))
+        wh.replace_fact_days(with_sale_ids(candidate).select(*stored_fact_columns(candidate)))
     except BaseException:
         if not committed:
             for where in staged.values():

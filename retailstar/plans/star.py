@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions.calendar import date_key
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schemas import MONEY_SUM_TYPE
 
@@ -95,5 +94,3 @@ def sales_star_view(star: Star) -> DataFrame:
                     "article_id_nk", "product_type_name", "product_group_name", "colour_group_name",
                     "department_name", "sales_channel_id", "price"))
 
-
-__all__ = ["Star", "month_sk", "month_date", "money", "facts_with_natural_keys", "sales_star_view", "date_key"]

@@ -1,7 +1,6 @@
 """Load scenarios on the golden fixture: reruns, day replacement, type-1 updates, new
 buyers, rejected batches, and a rerun after a stop."""
 
-import datetime as dt
 import tempfile
 from decimal import Decimal
 

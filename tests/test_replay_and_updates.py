@@ -4,7 +4,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailstar.operators.dimensions import DuplicateKeyError
 from retailstar.plans.customers import apply_customer_updates

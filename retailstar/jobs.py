@@ -66,7 +66,7 @@ def _articles(spark, src):
     return tables.read_articles(spark, src)
 
 
-def _validated_batch(spark, src, year: int = YEAR) -> DataFrame:
+def validated_batch(spark, src, year: int = YEAR) -> DataFrame:
     valid, _ = split_valid(_year(spark, src, year))
     return valid
 
@@ -80,7 +80,7 @@ def _fingerprint(spark: SparkSession, src: str) -> tuple:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in ("purchases", "shoppers", "articles"):
-        path = jvm.org.apache.hadoop.fs.Path(tables._path(src, name))
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_file(src, name))
         status = path.getFileSystem(conf).getFileStatus(path)
         out.append((name, status.getLen(), status.getModificationTime()))
     return tuple(out)
@@ -116,7 +116,7 @@ def year_warehouse(spark: SparkSession, src: str) -> tuple[Warehouse, LoadResult
     return wh, results[0]
 
 
-def _stored(wh: Warehouse, with_sale_id: bool = True) -> DataFrame:
+def stored_facts(wh: Warehouse, with_sale_id: bool = True) -> DataFrame:
     return facts_with_natural_keys(Star.from_warehouse(wh), with_sale_id)
 
 
@@ -177,26 +177,26 @@ def csv_landing_extract_job(spark, src):
 
 # ------------------------------------------------------------------ dimension builds
 def dim_channel_build_job(spark, src):
-    return insert_if_absent(None, build_dim_channel(_validated_batch(spark, src)), "sales_channel_id", "channel_sk") \
+    return insert_if_absent(None, build_dim_channel(validated_batch(spark, src)), "sales_channel_id", "channel_sk") \
         .select("channel_sk", "sales_channel_id")
 
 
 def dim_date_build_job(spark, src):
-    return build_dim_date(_validated_batch(spark, src))
+    return build_dim_date(validated_batch(spark, src))
 
 
 def dim_customer_build_job(spark, src):
-    return build_dim_customer(_validated_batch(spark, src), _shoppers(spark, src))
+    return build_dim_customer(validated_batch(spark, src), _shoppers(spark, src))
 
 
 def dim_article_build_job(spark, src):
-    return build_dim_article(_validated_batch(spark, src), _articles(spark, src))
+    return build_dim_article(validated_batch(spark, src), _articles(spark, src))
 
 
 def surrogate_key_assign_job(spark, src):
     """Keys for the 2020 buyers given the customer dimension after the 2019 load."""
     wh, _ = year_warehouse(spark, src)
-    incoming = build_dim_customer(_validated_batch(spark, src, NEXT_YEAR), _shoppers(spark, src))
+    incoming = build_dim_customer(validated_batch(spark, src, NEXT_YEAR), _shoppers(spark, src))
     existing = wh.dimension("dim_customer").select("customer_id_nk", "customer_sk")
     return assign_keys(existing, incoming, "customer_id_nk", "customer_sk")
 
@@ -204,7 +204,7 @@ def surrogate_key_assign_job(spark, src):
 def fact_sales_build_job(spark, src):
     """Facts of the validated 2019 batch against the dimensions after its upserts."""
     wh, _ = year_warehouse(spark, src)
-    facts = build_facts(_validated_batch(spark, src), wh.dimension("dim_customer"),
+    facts = build_facts(validated_batch(spark, src), wh.dimension("dim_customer"),
                         wh.dimension("dim_article"), wh.dimension("dim_channel"))
     return facts.select("sale_id", "date_sk", F.col("customer_id").alias("customer_id_nk"), "article_id_nk",
                         "sales_channel_id", F.col("price").cast(PRICE_TYPE).alias("price"))
@@ -223,7 +223,7 @@ def replace_fact_days_job(spark, src):
     load_batch(wh, year, _shoppers(spark, src), _articles(spark, src), load_id="y2019")
     late = year.where(F.col("received_at") >= F.lit(REPLACE_FROM))
     load_batch(wh, late, _shoppers(spark, src), _articles(spark, src), load_id="y2019-december")
-    return _stored(wh, with_sale_id=False).select(
+    return stored_facts(wh, with_sale_id=False).select(
         (F.year("full_date") * 10000 + F.month("full_date") * 100 + F.dayofmonth("full_date")).cast("int").alias("date_sk"),
         "customer_id_nk", "article_id_nk", "sales_channel_id", "price")
 
@@ -240,7 +240,7 @@ def star_schema_load_job(spark, src):
     wh = _fresh_warehouse(spark, "strict-load")
     _load_or_keep(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
                   load_id="y2019", fraction=FRACTION, seed=SEED, quarantine=False)
-    return _stored(wh)
+    return stored_facts(wh)
 
 
 def validated_star_load_job(spark, src):
@@ -248,7 +248,7 @@ def validated_star_load_job(spark, src):
     wh = _fresh_warehouse(spark, "validated-load")
     _load_or_keep(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
                   load_id="y2019", fraction=FRACTION, seed=SEED)
-    return _stored(wh)
+    return stored_facts(wh)
 
 
 def _two_batches(spark, src):
@@ -263,7 +263,7 @@ def incremental_star_load_job(spark, src):
     first, second = _two_batches(spark, src)
     load_batch(wh, first, _shoppers(spark, src), _articles(spark, src), load_id="batch1")
     load_batch(wh, second, _shoppers(spark, src), _articles(spark, src), load_id="batch2")
-    return _stored(wh)
+    return stored_facts(wh)
 
 
 def late_line_day_rebuild_job(spark, src):
@@ -274,7 +274,7 @@ def late_line_day_rebuild_job(spark, src):
     for load_id, lines in (("batch1", first), ("batch2", second)):
         load_batch(wh, lines, _shoppers(spark, src), _articles(spark, src), load_id=load_id,
                    keep_received=True, rebuild_touched_days=True)
-    return _stored(wh)
+    return stored_facts(wh)
 
 
 def load_restart_after_stop_job(spark, src):
@@ -286,7 +286,7 @@ def load_restart_after_stop_job(spark, src):
     except LoadStopped as stop:
         log.info("first run stopped: %s", stop)
     load_batch(*args, load_id="y2019")
-    return _stored(wh)
+    return stored_facts(wh)
 
 
 def full_history_load_job(spark, src):
@@ -337,7 +337,7 @@ def column_domain_audit_job(spark, src):
 def lookup_loss_report_job(spark, src):
     """Validated 2019 lines that drop when fact keys are looked up, by reason."""
     wh, _ = year_warehouse(spark, src)
-    lost = lookup_losses(_validated_batch(spark, src), wh.dimension("dim_customer"),
+    lost = lookup_losses(validated_batch(spark, src), wh.dimension("dim_customer"),
                          wh.dimension("dim_article"), wh.dimension("dim_channel"))
     return (lost.where(F.col("drop_reason").isNotNull())
             .groupBy(F.col("drop_reason").alias("reason"))
@@ -465,7 +465,7 @@ def approx_monthly_active_customers_job(spark, src):
 
 
 def approx_median_age_fill_job(spark, src):
-    return approx.approx_median_age_dim_customer(_validated_batch(spark, src), _shoppers(spark, src))
+    return approx.approx_median_age_dim_customer(validated_batch(spark, src), _shoppers(spark, src))
 
 
 def approx_product_type_ranking_job(spark, src):

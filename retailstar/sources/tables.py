@@ -60,31 +60,31 @@ def with_line_identity(df: DataFrame) -> DataFrame:
 
 def read_purchases(spark: SparkSession, source: str, line_identity: bool = False) -> DataFrame:
     """The purchase log, one row per article sold."""
-    df = read_table(spark, _path(source, "purchases"), schemas.PURCHASES)
+    df = read_table(spark, table_file(source, "purchases"), schemas.PURCHASES)
     return with_line_identity(df) if line_identity else df
 
 
 def read_shoppers(spark: SparkSession, source: str) -> DataFrame:
     """The customer file, one row per customer."""
-    return read_table(spark, _path(source, "shoppers"), schemas.SHOPPERS)
+    return read_table(spark, table_file(source, "shoppers"), schemas.SHOPPERS)
 
 
 def read_articles(spark: SparkSession, source: str) -> DataFrame:
     """The article catalogue, one row per article."""
-    return read_table(spark, _path(source, "articles"), schemas.ARTICLES)
+    return read_table(spark, table_file(source, "articles"), schemas.ARTICLES)
 
 
 def read_shopper_updates(spark: SparkSession, source: str) -> DataFrame:
     """Weekly customer-attribute deliveries."""
-    return read_table(spark, _path(source, "shopper_updates"), schemas.SHOPPER_UPDATES)
+    return read_table(spark, table_file(source, "shopper_updates"), schemas.SHOPPER_UPDATES)
 
 
 def read_landing_lines(spark: SparkSession, source: str) -> DataFrame:
     """Text lines of delivered CSV files, one row per (file_name, line_no)."""
-    return read_table(spark, _path(source, "landing_lines"), schemas.LANDING_LINES)
+    return read_table(spark, table_file(source, "landing_lines"), schemas.LANDING_LINES)
 
 
-def _path(source: str, name: str) -> str:
+def table_file(source: str, name: str) -> str:
     """``source`` is either a folder holding ``<name>.parquet`` or a direct file path."""
     lowered = source.lower()
     if lowered.endswith(".parquet") or lowered.endswith(".csv"):

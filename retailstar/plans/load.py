@@ -150,7 +150,9 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
 
     dims = merged_dimensions(wh, batch, shoppers, articles, customer_rows)
     staged: dict[str, str] = {}
-    facts_path = wh.path("_staging", load_id, "fact_sales")
+    # A fresh staging folder per attempt: a crashed attempt's leftovers never block a rerun.
+    staging = wh.path("_staging", f"{load_id}-{uuid.uuid4().hex[:8]}")
+    facts_path = f"{staging}/fact_sales"
     committed = False
     try:
         # The four dimension writes are independent Spark jobs: submit them together.
@@ -198,7 +200,7 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
                 wh.remove_staged(where)
         raise
     finally:
-        wh.remove_staged(wh.path("_staging", load_id))
+        wh.remove_staged(staging)
 
     batch_rows = batch.count()
     stored = wh.facts().count()

@@ -66,14 +66,16 @@ def product_performance(star: Star, min_count: int = 50) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc_nulls_last("product_group"), F.asc_nulls_last("product_type")))
 
 
-def catalogue_cleanup(dim_article: DataFrame) -> DataFrame:
+def catalogue_cleanup(dim_article: DataFrame, limit: int | None = None) -> DataFrame:
     """Articles with a colour: main colour tone and the department name without special
-    characters.  Every such article is returned, ordered by natural key."""
-    return (dim_article.where(F.col("colour_group_name").isNotNull())
-            .select("article_id_nk", "colour_group_name", "department_name",
-                    main_tone("colour_group_name").alias("main_tone"),
-                    clean_department("department_name").alias("clean_department"))
-            .orderBy("article_id_nk"))
+    characters, ordered by natural key.  Every such article is returned unless ``limit``
+    asks for a preview of the first ``limit`` keys."""
+    out = (dim_article.where(F.col("colour_group_name").isNotNull())
+           .select("article_id_nk", "colour_group_name", "department_name",
+                   main_tone("colour_group_name").alias("main_tone"),
+                   clean_department("department_name").alias("clean_department"))
+           .orderBy("article_id_nk"))
+    return out if limit is None else out.limit(limit)
 
 
 def _cohort_type_totals(star: Star) -> DataFrame:

@@ -453,6 +453,10 @@ def group_revenue_by_cohort_channel_job(spark, src):
     return reports.group_revenue_by_cohort_channel(standard_star(spark, src))
 
 
+def new_vs_returning_customers_job(spark, src):
+    return reports.new_vs_returning_customers(standard_star(spark, src))
+
+
 def cohort_shift_after_updates_job(spark, src):
     """How customer-attribute deliveries move past revenue between cohorts."""
     star = standard_star(spark, src)

@@ -315,3 +315,23 @@ def group_revenue_by_cohort_channel(star: Star) -> DataFrame:
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return (grouped.withColumn("revenue_share", share)
             .orderBy("generation_cohort", "sales_channel_id", F.desc("revenue"), F.asc_nulls_last("product_group")))
+
+
+def new_vs_returning_customers(star: Star) -> DataFrame:
+    """Per month and cohort: buyers whose first purchase in the star falls in that month
+    (new) against buyers who bought before (returning), with the revenue of each group.
+    The first month is found over the (customer, month) roll-up, at most a few dozen
+    rows per customer, so the per-customer window is never skewed."""
+    per = _by_customer_month(star)
+    first = Window.partitionBy("customer_sk")
+    marked = per.withColumn("is_new", F.col("month_sk") == F.min("month_sk").over(first))
+    zero = F.lit(0).cast("decimal(20,6)")
+    return (marked.join(star.cohorts(), "customer_sk")
+            .groupBy("month_sk", "generation_cohort")
+            .agg(F.count_if(F.col("is_new")).cast("long").alias("new_customers"),
+                 F.count_if(~F.col("is_new")).cast("long").alias("returning_customers"),
+                 money(F.coalesce(F.sum(F.when(F.col("is_new"), F.col("rev"))), zero)).alias("new_revenue"),
+                 money(F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("rev"))), zero)).alias("returning_revenue"))
+            .select(month_date().alias("sales_month"), "generation_cohort", "new_customers", "returning_customers",
+                    "new_revenue", "returning_revenue")
+            .orderBy("generation_cohort", "sales_month"))

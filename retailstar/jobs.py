@@ -107,8 +107,17 @@ def standard_warehouse(spark: SparkSession, src: str) -> Warehouse:
     return _built_warehouse(spark, src, (YEAR, NEXT_YEAR))[0]
 
 
+_STARS: dict[str, Star] = {}
+
+
 def standard_star(spark: SparkSession, src: str) -> Star:
-    return Star.from_warehouse(standard_warehouse(spark, src))
+    """The standard star's tables.  The warehouse does not change once built, so its
+    DataFrames (and their file listings) are shared by every report of the process."""
+    wh = standard_warehouse(spark, src)
+    star = _STARS.get(wh.root)
+    if star is None or star.fact.sparkSession is not spark:
+        star = _STARS[wh.root] = Star.from_warehouse(wh)
+    return star
 
 
 def year_warehouse(spark: SparkSession, src: str) -> tuple[Warehouse, LoadResult]:

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar import storage
 from retailstar.operators import audits, extract
 from retailstar.operators.dimensions import (
     build_dim_article,
@@ -76,14 +77,8 @@ _BUILT: dict[tuple, tuple[str, list[LoadResult]]] = {}
 
 
 def _fingerprint(spark: SparkSession, src: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in ("purchases", "shoppers", "articles"):
-        path = jvm.org.apache.hadoop.fs.Path(tables.table_file(src, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(out)
+    return tuple((name, *storage.signature(spark, tables.table_file(src, name)))
+                 for name in ("purchases", "shoppers", "articles"))
 
 
 def _built_warehouse(spark: SparkSession, src: str, years: tuple[int, ...]) -> tuple[Warehouse, list[LoadResult]]:

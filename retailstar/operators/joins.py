@@ -11,9 +11,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast once counting shows it has at most ``max_rows`` rows;
-    a larger ``df`` is returned unmarked and joins by shuffle.  A small side is cached so
-    the join does not recompute it."""
-    df = df.persist()
+    a larger ``df`` is returned unmarked and joins by shuffle.  Callers pass cheap sides
+    (a few columns, aggregated), which the join computes again."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -58,7 +58,7 @@ def replay_deliveries(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, arti
     """
     days = [r["d"] for r in lines.select(delivery_day().alias("d")).where(F.col("d").isNotNull())
             .distinct().orderBy("d").collect()]
-    done = set(wh._children(wh.path(PROGRESS)))
+    done = set(wh.children(wh.path(PROGRESS)))
     applied = []
     for day in days:
         tag = day.strftime("%Y%m%d")
@@ -67,6 +67,6 @@ def replay_deliveries(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, arti
         if max_deliveries is not None and len(applied) >= max_deliveries:
             break
         load_batch(wh, lines.where(delivery_day() == F.lit(day)), shoppers, articles, load_id=f"d{tag}")
-        wh._touch(wh.path(PROGRESS, tag))
+        wh.touch(wh.path(PROGRESS, tag))
         applied.append(tag)
     return applied

@@ -21,7 +21,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from retailstar import schemas
+from retailstar import schemas, storage
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -31,34 +31,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # ---------------------------------------------------------------- file system
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _exists(self, path: str) -> bool:
-        return self._fs.exists(self._Path(path))
+    def exists(self, path: str) -> bool:
+        return storage.exists(self.spark, path)
 
-    def _children(self, path: str) -> list[str]:
-        if not self._exists(path):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(path)))
+    def children(self, path: str) -> list[str]:
+        return storage.list_names(self.spark, path)
 
-    def _touch(self, path: str) -> None:
-        self._fs.create(self._Path(path), True).close()
+    def touch(self, path: str) -> None:
+        storage.touch(self.spark, path)
 
     def remove_staged(self, path: str) -> None:
         """Delete a folder this store staged in the current load (never user data)."""
-        if path.startswith(self.root + "/") and self._exists(path):
-            self._fs.delete(self._Path(path), True)
+        if path.startswith(self.root + "/"):
+            storage.remove_tree(self.spark, path)
 
     # ---------------------------------------------------------------- dimensions
     def _versions(self, table: str) -> list[tuple[int, str]]:
         out = []
-        for name in self._children(self.path(table)):
+        for name in self.children(self.path(table)):
             m = _VERSION.match(name)
             if m:
                 out.append((int(m.group(1)), name))
@@ -66,7 +61,7 @@ class Warehouse:
 
     def committed_version(self, table: str) -> str | None:
         for _, name in sorted(self._versions(table), reverse=True):
-            if self._exists(self.path(table, name, COMMIT_MARKER)):
+            if self.exists(self.path(table, name, COMMIT_MARKER)):
                 return self.path(table, name)
         return None
 
@@ -101,7 +96,7 @@ class Warehouse:
 
     def commit(self, staged: list[str]) -> None:
         for where in staged:
-            self._touch(f"{where}/{COMMIT_MARKER}")
+            self.touch(f"{where}/{COMMIT_MARKER}")
 
     # ---------------------------------------------------------------- facts
     @property
@@ -109,7 +104,7 @@ class Warehouse:
         return self.path("fact_sales")
 
     def facts(self) -> DataFrame:
-        if not self._exists(self.fact_path):
+        if not self.exists(self.fact_path):
             return self.spark.createDataFrame([], schemas.FACT_SALES)
         return self.spark.read.schema(schemas.FACT_SALES).parquet(self.fact_path)
 
@@ -131,7 +126,7 @@ class Warehouse:
 
     def read_side_table(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         where = self.path(table)
-        if not self._exists(where) or not any(n.startswith("load=") for n in self._children(where)):
+        if not self.exists(where) or not any(n.startswith("load=") for n in self.children(where)):
             return None
         reader = self.spark.read
         if schema is not None:

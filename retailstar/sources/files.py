@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar import storage
+
 DATA_SUFFIXES = (".csv", ".parquet")
 SKIPPED_MARKER = "sample_submission"
 
@@ -46,11 +48,7 @@ def select_files(file_names: DataFrame, keyword: str, name_col: str = "file_name
 def list_files(spark: SparkSession, directory: str) -> list[str]:
     """Names of the files directly inside ``directory`` (not recursive), via the
     cluster's Hadoop file system; only metadata crosses to the driver."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = path.getFileSystem(conf)
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+    return storage.list_names(spark, directory)
 
 
 def pick_file(spark: SparkSession, directory: str, keyword: str) -> str:

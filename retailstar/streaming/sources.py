@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailstar import schemas
+from retailstar import schemas, storage
 from retailstar.sources.tables import LINE_FILE, LINE_ROW
 
 
@@ -17,12 +17,10 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.isFile(hpath):
+    if storage.is_file(spark, path):
         # A single file: watch its folder, restricted to that file name.
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+        folder, name = storage.parent_and_name(spark, path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

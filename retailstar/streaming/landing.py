@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar import storage
 from retailstar.sources.csv_landing import parse_lines
 
 
@@ -20,12 +21,9 @@ def run_ingest(stream: DataFrame, output: str, checkpoint: str, keyword: str = "
         tag = f"batch={batch_id:08d}"
         ledger = f"{output}/ingested_files"
         lines = df
-        try:
+        if storage.list_names(spark, ledger):
             done = spark.read.parquet(ledger).where(F.col("batch") != batch_id).select("file_name")
             lines = lines.join(done, "file_name", "left_anti")
-        except Exception as err:  # no ledger yet: nothing ingested before this batch
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
         good, bad = parse_lines(lines, keyword)
         good.write.mode("overwrite").parquet(f"{output}/purchases/{tag}")
         bad.write.mode("overwrite").parquet(f"{output}/quarantine/{tag}")

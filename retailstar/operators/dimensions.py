@@ -65,7 +65,10 @@ CUSTOMER_DIM_COLUMNS = ["customer_id_nk", "age", "generation_cohort", "club_memb
 
 
 def buyer_stats(kept: DataFrame) -> tuple[float | None, bool]:
-    """Exact median age of the kept customer rows and whether an id repeats, in one job."""
+    """Exact median age of the kept customer rows (NaN counts as missing; the mean of the
+    two middle values for an even count) and whether an id repeats, in one job.  Spark's
+    exact percentile merges value-to-count maps, so the final merge holds one entry per
+    distinct age (whole years), not one per customer."""
     a = F.col("age")
     row = kept.agg(F.median(F.when(~F.isnan(a), a)).alias("m"),
                    F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("ids")).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast once counting shows it has at most ``max_rows`` rows;
-    a larger ``df`` is returned unmarked and joins by shuffle.  Callers pass cheap sides
-    (a few columns, aggregated), which the join computes again."""
+    a larger ``df`` is returned unmarked and joins by shuffle.  The side is cached by the
+    count so the join does not compute it again; it is small by the check, and Spark
+    evicts cached blocks under memory pressure (a lost block is recomputed)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -15,7 +15,8 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     a larger ``df`` is returned unmarked and joins by shuffle.  The side is cached by the
     count so the join does not compute it again; it is small by the check, and Spark
     evicts cached blocks under memory pressure (a lost block is recomputed)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df

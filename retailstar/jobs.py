@@ -350,6 +350,13 @@ def lookup_loss_report_job(spark, src):
             .orderBy("reason"))
 
 
+def warehouse_health_job(spark, src):
+    """Every key, foreign-key, orphan and domain rule checked on the stored standard star."""
+    wh = standard_warehouse(spark, src)
+    return audits.warehouse_health({name: wh.table(name) for name in
+                                    ("dim_customer", "dim_article", "dim_date", "dim_channel", "fact_sales")})
+
+
 def star_audit_inputs(spark, src) -> dict[str, DataFrame]:
     """The tables of the validated 2019 star, for audits."""
     wh, _ = year_warehouse(spark, src)

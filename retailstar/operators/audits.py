@@ -88,4 +88,23 @@ def column_domains(tables: dict[str, DataFrame], price_table: str = "fact_sales"
                      F.lit(rule).alias("rule"), F.col(f"r{i}").cast("long").alias("violations"))
             for i, (col, rule, _) in enumerate(rules)])).alias("r")).select("r.*")
         parts.append(stacked)
-    return reduce(DataFrame.unionByName, parts)
\ No newline at end of file
+    return reduce(DataFrame.unionByName, parts)
+
+def warehouse_health(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every structural rule of the stored star in one table: key uniqueness, foreign
+    keys, article orphans and column domains, one row per (check, table, column) with its
+    violation count."""
+    from retailstar.schemas import UNIQUE_KEYS
+
+    uniq = key_uniqueness(tables, UNIQUE_KEYS).select(
+        F.lit("unique").alias("check"), "table_name", F.col("key_column").alias("column_name"),
+        F.col("extra_rows").alias("violations"))
+    fks = foreign_keys(tables["fact_sales"], tables).select(
+        F.lit("foreign_key").alias("check"), F.lit("fact_sales").alias("table_name"),
+        F.col("fact_column").alias("column_name"), "violations")
+    orphans = article_orphans(tables["fact_sales"], tables["dim_article"]).select(
+        F.lit("article_orphans").alias("check"), "table_name", F.lit("article_sk").alias("column_name"), "violations")
+    domains = column_domains(tables).select(
+        F.col("rule").alias("check"), "table_name", "column_name", "violations")
+    return (uniq.unionByName(fks).unionByName(orphans).unionByName(domains)
+            .orderBy("check", "table_name", "column_name"))

@@ -90,3 +90,9 @@ def test_customer_updates_keep_keys(spark, src):
     assert all(got[k] == v for k, v in before.items())
     assert after.select("customer_sk").distinct().count() == after.count()
     assert after.where(F.col("generation_cohort").isNull()).count() == 0
+
+
+def test_clean_star_has_no_structural_violations(spark, src):
+    health = jobs.warehouse_health_job(spark, src)
+    assert health.count() > 20
+    assert health.where(F.col("violations") > 0).count() == 0

@@ -75,3 +75,16 @@ def test_conflicting_rows_in_one_delivery_fail(spark):
     rows = [(D(2019, 1, 7), "c1", 50.0, None, None, None), (D(2019, 1, 7), "c1", 51.0, None, None, None)]
     with pytest.raises(DuplicateKeyError):
         apply_customer_updates(start_dim(spark), updates(spark, rows))
+
+
+def test_weekly_runner_resumes_and_matches_all_at_once(spark):
+    from retailstar.plans.customers import apply_weekly_deliveries
+    rows = [(D(2019, 1, 7), "c1", 50.0, "ACTIVE", "NONE", None), (D(2019, 1, 7), "c3", None, None, None, "p3"),
+            (D(2019, 1, 14), "c1", None, "LEFT CLUB", None, "p1b"), (D(2019, 1, 21), "c5", 70.0, None, None, None)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="weekly-"))
+    wh.commit([wh.stage_dimension("dim_customer", start_dim(spark))])
+    assert apply_weekly_deliveries(wh, updates(spark, rows), max_deliveries=1) == ["20190107"]
+    assert apply_weekly_deliveries(wh, updates(spark, rows)) == ["20190114", "20190121"]
+    stepwise = {r.customer_id_nk: tuple(r)[2:] for r in wh.table("dim_customer").collect()}
+    at_once = {r.customer_id_nk: tuple(r)[2:] for r in apply_customer_updates(start_dim(spark), updates(spark, rows)).collect()}
+    assert stepwise == at_once

@@ -5,7 +5,9 @@
 * the median age fill from a quantile summary (``percentile_approx``) instead of an
   exact median;
 * the product-type ranking from floating-point partial sums instead of exact decimal
-  arithmetic.
+  arithmetic: the (cohort, product type) domain is small, so the map-side partial
+  aggregate already is a bounded summary; doubles skip decimal arithmetic and keep the
+  relative error near 1e-12, far inside the 1% the dashboard tolerates.
 """
 
 from __future__ import annotations

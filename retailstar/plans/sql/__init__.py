@@ -27,9 +27,12 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """The full statement for ``name``.  A file whose first line is ``-- uses: standard_star``
-    is appended to the star's common table expressions."""
+    is appended to the star's common table expressions; one that reads
+    ``-- same as: other`` returns what ``other`` returns."""
     body = _text(name)
     first = body.lstrip().splitlines()[0] if body.strip() else ""
+    if first.startswith("-- same as:"):
+        return statement(first.split(":", 1)[1].strip())
     if first.strip() == f"-- uses: {STAR_PREFIX}":
         rest = body.lstrip()[len(first):].lstrip()
         if rest.upper().startswith("WITH "):

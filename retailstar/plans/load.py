@@ -185,15 +185,25 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         committed = True
         if stop_after == "dimensions":
             raise LoadStopped("stopped after the dimension writes, before the fact writes")
-        quarantined = 0
+        # Quarantine, received lines, the fact write and the batch count are independent
+        # jobs once the dimensions are committed: run them together.
+        q_obs = Observation(f"quarantine-{uuid.uuid4().hex}")
+        tasks = {"facts": lambda: wh.replace_fact_days(with_sale_ids(candidate).select(*stored_fact_columns())),
+                 "batch_rows": batch.count}
         if rejected is not None:
-            q_obs = Observation(f"quarantine-{uuid.uuid4().hex}")
-            wh.write_per_load("quarantine", load_id, rejected.observe(q_obs, F.count(F.lit(1)).alias("n")))
-            quarantined = int(q_obs.get["n"])
+            tasks["quarantine"] = lambda: wh.write_per_load(
+                "quarantine", load_id, rejected.observe(q_obs, F.count(F.lit(1)).alias("n")))
         if keep_received:
-            wh.write_per_load("received_lines", load_id, batch.select(*RECEIVED_COLUMNS), ["t_dat"])
+            tasks["received"] = lambda: wh.write_per_load("received_lines", load_id,
+                                                          batch.select(*RECEIVED_COLUMNS), ["t_dat"])
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for future in futures.values():
+            if future.exception() is not None:
+                raise future.exception()
+        batch_rows = futures["batch_rows"].result()
+        quarantined = int(q_obs.get["n"]) if rejected is not None else 0
         inserted = int(fact_obs.get["facts"])
-        wh.replace_fact_days(with_sale_ids(candidate).select(*stored_fact_columns(candidate)))
     except BaseException:
         if not committed:
             for where in staged.values():
@@ -202,7 +212,6 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
     finally:
         wh.remove_staged(staging)
 
-    batch_rows = batch.count()
     stored = wh.facts().count()
     status = "ok" if stored >= batch_rows else "warn"
     if status == "warn":

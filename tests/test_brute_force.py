@@ -64,3 +64,39 @@ def test_channel_dimension_matches_brute_force(spark, raw):
     out = jobs.dim_channel_build_job(spark, data_dir("sf0.001")).collect()
     assert sorted(r.sales_channel_id for r in out) == sorted(int(c) for c in valid.sales_channel_id.unique())
     assert len({r.channel_sk for r in out}) == len(out)
+
+
+def cohort_of(age):
+    if age is None or pd.isna(age):
+        return "Boomer"
+    return "Gen Z" if age < 25 else "Millennial" if age <= 40 else "Gen X" if age <= 59 else "Boomer"
+
+
+def half_even(age):
+    return None if age is None or pd.isna(age) else int(Decimal(repr(float(age))).quantize(Decimal("1"), rounding="ROUND_HALF_EVEN"))
+
+
+def test_customer_updates_match_brute_force(spark, raw):
+    folder = data_dir("sf0.001")
+    shoppers = raw["shoppers"]
+    p = raw["purchases"]
+    year = p[(p.t_dat >= dt.date(2019, 1, 1)) & (p.t_dat < dt.date(2020, 1, 1))]
+    valid = year[year.customer_id.notna() & year.price.notna() & (year.price >= 0) & (year.price < 10000)
+                 & year.sales_channel_id.notna()]
+    buyers = shoppers[shoppers.customer_id.isin(set(valid.customer_id))].copy()
+    fill = buyers.age.median()
+    expected = {}
+    for r in buyers.itertuples():
+        age = fill if pd.isna(r.age) else r.age
+        expected[r.customer_id] = (half_even(age), cohort_of(age), r.club_member_status, r.fashion_news_frequency, r.postal_code)
+    updates = pd.read_parquet(f"{folder}/shopper_updates.parquet").drop_duplicates()
+    medians = updates.groupby("delivered_on").age.median()
+    for r in updates.sort_values("delivered_on").itertuples():
+        age = medians[r.delivered_on] if pd.isna(r.age) else r.age
+        expected[r.customer_id] = (half_even(age), cohort_of(age), r.club_member_status, r.fashion_news_frequency, r.postal_code)
+    out = jobs.customer_updates_upsert_job(spark, folder)
+    got = {r.customer_id_nk: (r.age, r.generation_cohort, r.club_member_status, r.fashion_news_frequency, r.postal_code)
+           for r in out.collect()}
+    def clean(t):
+        return tuple(None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in t)
+    assert {k: clean(v) for k, v in got.items()} == {k: clean(v) for k, v in expected.items()}

@@ -113,13 +113,16 @@ def merged_dimensions(wh: Warehouse, batch: DataFrame, shoppers: DataFrame, arti
         raise LoadRejected(str(err)) from err
 
 
-def _received_lines(wh: Warehouse, batch: DataFrame, load_id: str) -> DataFrame:
-    """Every line received so far (earlier loads plus this batch) on the batch's days."""
+def _received_lines(wh: Warehouse, batch: DataFrame, load_id: str, cached: list) -> DataFrame:
+    """Every line received so far (earlier loads plus this batch) on the batch's days.
+    The small per-day table it caches is appended to ``cached`` for the caller to release."""
     stored = wh.read_side_table("received_lines", RECEIVED_SCHEMA)
     mine = batch.select(*RECEIVED_COLUMNS)
     if stored is None:
         return mine
-    days = small_side(batch.select(F.col("t_dat")).distinct())
+    distinct_days = batch.select(F.col("t_dat")).distinct()
+    days = small_side(distinct_days)
+    cached.append(distinct_days)
     earlier = (stored.where(F.col("load") != F.lit(load_id))
                .join(days, "t_dat", "left_semi").select(*RECEIVED_COLUMNS))
     return earlier.unionByName(mine)
@@ -154,6 +157,7 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
     staging = wh.path("_staging", f"{load_id}-{uuid.uuid4().hex[:8]}")
     facts_path = f"{staging}/fact_sales"
     committed = False
+    cached: list[DataFrame] = []
     try:
         # The four dimension writes are independent Spark jobs: submit them together.
         with ThreadPoolExecutor(max_workers=len(dims)) as pool:
@@ -166,7 +170,7 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         # Facts are resolved once and staged; sale ids are assigned when they are written,
         # so the range partitioning's sampling pass re-reads the staged files instead of
         # re-running the lookups.  The fact count is observed during staging.
-        fact_lines = _received_lines(wh, batch, load_id) if rebuild_touched_days else batch
+        fact_lines = _received_lines(wh, batch, load_id, cached) if rebuild_touched_days else batch
         facts = resolve_facts(fact_lines, stored_dims["dim_customer"], stored_dims["dim_article"],
                               stored_dims["dim_channel"])
         fact_obs = Observation(f"facts-{uuid.uuid4().hex}")
@@ -211,6 +215,8 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         raise
     finally:
         wh.remove_staged(staging)
+        for df in cached:
+            df.unpersist()
 
     stored = wh.facts().count()
     status = "ok" if stored >= batch_rows else "warn"

@@ -45,28 +45,34 @@ def _fields(text):
 
 
 def parse_lines(lines: DataFrame, keyword: str = "transactions",
-                null_tokens: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                null_tokens: list[str] | None = None, cached: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the chosen files among ``lines``.
 
     Returns ``(good, quarantine)``: typed purchase rows keyed by (file_name, line_no),
     and unreadable lines with a reason.  Header lines, empty lines and lines of files
-    that are not chosen for ``keyword`` appear in neither.
+    that are not chosen for ``keyword`` appear in neither.  The two small tables cached
+    for broadcast are appended to ``cached`` when given, for the caller to release once
+    the results are written.
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     folder, base = split_path(F.col("file_name"))
     # Two small tables instead of windows over the lines: the chosen file of each folder
     # and the header of each chosen file.  Both are broadcast after a size check, so the
     # lines themselves are never shuffled, however large one folder or file is.
-    chosen = small_side(lines.select(folder.alias("folder"), "file_name", qualifies(base, keyword).alias("ok"))
-                        .groupBy("folder").agg(F.min(F.when(F.col("ok"), F.col("file_name"))).alias("file_name"))
-                        .where(F.col("file_name").isNotNull()).select("file_name"))
+    chosen_files = (lines.select(folder.alias("folder"), "file_name", qualifies(base, keyword).alias("ok"))
+                    .groupBy("folder").agg(F.min(F.when(F.col("ok"), F.col("file_name"))).alias("file_name"))
+                    .where(F.col("file_name").isNotNull()).select("file_name"))
+    chosen = small_side(chosen_files)
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     # Each line is split once, below the header join; expressions above the join read the
     # resulting array instead of re-running the split for every field.
     picked = (lines.join(chosen, "file_name", "left_semi").withColumn("text", text)
               .withColumn("fields", _fields(F.col("text")))
               .withColumn("well_formed", F.col("text").rlike(LINE_PATTERN)))
-    headers = small_side(picked.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header_fields")))
+    header_rows = picked.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header_fields"))
+    headers = small_side(header_rows)
+    if cached is not None:
+        cached.extend([chosen_files, header_rows])
     staged = (picked.where((F.col("line_no") > 1) & (F.col("text") != ""))
               .join(headers, "file_name", "left")
               .select("file_name", "line_no", "line", "well_formed",

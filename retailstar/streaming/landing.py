@@ -24,10 +24,13 @@ def run_ingest(stream: DataFrame, output: str, checkpoint: str, keyword: str = "
         if storage.list_names(spark, ledger):
             done = spark.read.parquet(ledger).where(F.col("batch") != batch_id).select("file_name")
             lines = lines.join(done, "file_name", "left_anti")
-        good, bad = parse_lines(lines, keyword)
+        cached: list[DataFrame] = []
+        good, bad = parse_lines(lines, keyword, cached=cached)
         good.write.mode("overwrite").parquet(f"{output}/purchases/{tag}")
         bad.write.mode("overwrite").parquet(f"{output}/quarantine/{tag}")
         lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{ledger}/{tag}")
+        for small in cached:
+            small.unpersist()
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:

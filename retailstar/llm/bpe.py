@@ -12,8 +12,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -23,66 +23,63 @@ from pyspark.sql import types as T
 # The split pattern that belongs to the rank files: contractions, letters, digits, other
 # signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED_PIECES = 500_000
 BLOCK = 256
 
 
-class RankQueue:
-    """Positions by rank; ``pop`` gives the lowest rank in use with its positions in order."""
-
-    def __init__(self):
-        self.top = 0
-        self.blocks: dict[int, int] = defaultdict(int)
-        self.buckets: dict[int, list[int]] = defaultdict(list)
-
-    def push(self, rank: int, position: int) -> None:
-        self.buckets[rank].append(position)
-        block, bit = divmod(rank, BLOCK)
-        self.blocks[block] |= 1 << bit
-        self.top |= 1 << block
-
-    def pop(self) -> tuple[int, list[int]]:
-        block = (self.top & -self.top).bit_length() - 1
-        bits = self.blocks[block]
-        rank = block * BLOCK + (bits & -bits).bit_length() - 1
-        self.blocks[block] = bits & (bits - 1)
-        if not self.blocks[block]:
-            self.top &= self.top - 1
-        return rank, sorted(self.buckets.pop(rank))
-
-
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token."""
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
-    end = list(range(1, size + 1))  # end[i]: where the token that begins at i ends; 0 once merged away
-    before = list(range(-1, size))
-    pair = [-1] * size  # rank of the pair that begins at i
-    queue = RankQueue()
-
-    def look(i: int) -> None:
-        middle = end[i]
-        rank = ranks.get(piece[i:end[middle]], -1) if middle < size else -1
-        pair[i] = rank
-        if rank >= 0:
-            queue.push(rank, i)
-
-    for i in range(size - 1):
-        look(i)
-    while queue.top:
-        rank, positions = queue.pop()
+    end = list(range(1, size + 1))  # where the token that begins here ends; 0 once merged away
+    before = list(range(-1, size))  # where the token before it begins
+    pair = [ranks.get(piece[i:i + 2], -1) for i in range(size)]  # rank of the pair that begins here
+    pair[-1] = -1
+    buckets: dict[int, list[int]] = {}  # positions by rank
+    blocks: dict[int, int] = {}  # a bit for each bucket in use, BLOCK ranks to a block
+    top = 0  # a bit for each block in use
+    changed = list(range(size))
+    while True:
+        for i in changed:
+            rank = pair[i]
+            if rank < 0:
+                continue
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                block = rank // BLOCK
+                blocks[block] = blocks.get(block, 0) | 1 << rank % BLOCK
+                top |= 1 << block
+        if not top:
+            return [ranks[piece[i:e]] for i, e in enumerate(end) if e]
+        block = (top & -top).bit_length() - 1
+        bits = blocks[block]
+        rank = block * BLOCK + (bits & -bits).bit_length() - 1
+        blocks[block] = bits = bits & (bits - 1)
+        if not bits:
+            top &= top - 1
+        positions = buckets.pop(rank)
+        if len(positions) > 1:
+            positions.sort()
+        changed = []
         for i in positions:
-            if not end[i] or pair[i] != rank:
+            if pair[i] != rank:
                 continue
             middle = end[i]
-            end[i], end[middle] = end[middle], 0
-            if end[i] < size:
-                before[end[i]] = i
-            look(i)
+            end[i] = last = end[middle]
+            end[middle], pair[middle] = 0, -1
+            if last < size:
+                before[last] = i
+                pair[i] = ranks.get(piece[i:end[last]], -1)
+                changed.append(i)
+            else:
+                pair[i] = -1
             if i:
-                look(before[i])
-    return [ranks[piece[i:e]] for i, e in enumerate(end) if e]
+                left = before[i]
+                pair[left] = ranks.get(piece[left:last], -1)
+                changed.append(left)
 
 
 class Codec(dict):
@@ -112,6 +109,12 @@ class Codec(dict):
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+@lru_cache(maxsize=1)
+def codec_of(rank_file: bytes) -> Codec:
+    """One codec per Python worker, so that later tasks find the pre-tokens of earlier ones."""
+    return Codec(rank_file)
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, ``ids`` (packed as in ``Codec.encode``) and ``decoded`` (the bytes that the
     ids stand for) of every document.  A null text counts as empty and has no ids.
@@ -134,7 +137,7 @@ def _map_texts(docs: DataFrame, rank_file: str, columns: str, result) -> DataFra
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(columns)])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(ranks.value)
+        codec = codec_of(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

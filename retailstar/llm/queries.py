@@ -12,6 +12,7 @@ from retailstar.llm.bpe import token_digests
 from retailstar.llm.decontamination import contamination
 from retailstar.llm.exact_dedup import deduplicate_stream
 from retailstar.llm.language_id import identify_languages, train_language_model
+from retailstar.llm.near_duplicates import near_duplicate_components
 from retailstar.llm.sharding import balanced_shards
 from retailstar.llm.tables import corpus_table, in_fold
 from retailstar.llm.toxicity import grade_toxicity, train_toxicity_model
@@ -78,3 +79,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity grade and expected severity of every document, learned from the labels."""
     docs = corpus_table(spark, folder, "documents")
     return grade_toxicity(docs, train_toxicity_model(docs, corpus_table(spark, folder, "labels")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicate texts that each document belongs to."""
+    return near_duplicate_components(corpus_table(spark, folder, "documents"))

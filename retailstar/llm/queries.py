@@ -12,7 +12,9 @@ from retailstar.llm.bpe import token_digests
 from retailstar.llm.decontamination import contamination
 from retailstar.llm.exact_dedup import deduplicate_stream
 from retailstar.llm.language_id import identify_languages, train_language_model
+from retailstar.llm.language_model import score_documents
 from retailstar.llm.near_duplicates import near_duplicate_components
+from retailstar.llm.repeated_passages import repeated_passages
 from retailstar.llm.sharding import balanced_shards
 from retailstar.llm.tables import corpus_table, in_fold
 from retailstar.llm.toxicity import grade_toxicity, train_toxicity_model
@@ -84,3 +86,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicate texts that each document belongs to."""
     return near_duplicate_components(corpus_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a recurrent model and under word counts,
+    both learned from four fifths of the documents."""
+    held_out = in_fold("doc_id", 5, 1)
+    found = score_documents(corpus_table(spark, folder, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of each document that also occur elsewhere in the corpus."""
+    return repeated_passages(corpus_table(spark, folder, "documents"))

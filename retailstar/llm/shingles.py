@@ -7,7 +7,7 @@ import xxhash
 
 SHINGLE = 5
 CACHED_WORDS = 500_000
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class WordHashes(dict):
@@ -30,17 +30,22 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over the whole value."""
-    x = (x ^ (x >> np.uint64(31))) * FACTORS[0]
+def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring runs from the hashes of each."""
+    x = a * LEFT + b * RIGHT
+    x = (x ^ (x >> np.uint64(31))) * LEFT
     return x ^ (x >> np.uint64(29))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` words."""
-    total = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for k in range(length):
-        total = mixed(total + words[k:k + len(total)] * FACTORS[k % len(FACTORS)] + np.uint64(k))
+    """Hash of every run of ``length`` words, put together from runs of 1, 2, 4, ... words."""
+    count = max(0, len(words) - length + 1)
+    power, size, done, total = words, 1, 0, None
+    while size <= length:
+        if length & size:
+            part = power[done:done + count]
+            total, done = part if total is None else joined(total, part), done + size
+        power, size = joined(power[:-size], power[size:]), 2 * size
     return total
 
 

@@ -16,7 +16,7 @@ CLASSES = 64
 VOCABULARY = WIDTH * CLASSES
 OTHER = VOCABULARY  # any word outside the vocabulary
 START = VOCABULARY + 1
-STATE = 32
+STATE = 24
 LOW = -30.0  # log weight of places in the vocabulary that no word takes
 
 
@@ -25,8 +25,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    """Rows are small numbers here, as biases begin as log shares, so none overflows."""
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), np.float32))
 
 
 class GatedModel:
@@ -39,6 +39,8 @@ class GatedModel:
         full[:len(counts)] = counts
         full = full.reshape(CLASSES, WIDTH)
         masses = np.append(full.sum(axis=1), other)
+        full /= np.maximum(masses[:-1, None], 1)
+        masses /= masses.sum()
         with np.errstate(divide="ignore"):
             p = {"inputs": rng.normal(0, 0.1, (VOCABULARY + 2, 3 * STATE)),
                  "recurrent": rng.normal(0, STATE ** -0.5, (STATE, 3 * STATE)),
@@ -85,12 +87,21 @@ class GatedModel:
                 learn["word_bias"][kind] += pull.sum(axis=0)
         return out, back
 
-    def score(self, texts: list[np.ndarray], window: int = 16_384) -> np.ndarray:
-        """Natural log probability of each whole text, given as word numbers.  The longest
-        texts come first, so those still running are always the first rows."""
+    def score(self, texts: list[np.ndarray], together: int = 512) -> np.ndarray:
+        """Natural log probability of each whole text, given as word numbers.  Texts of like
+        length are read together, few enough at a time to stay in the processor's cache."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
-        lengths = np.array([len(texts[i]) for i in order])
-        words = np.concatenate([texts[i] for i in order])
+        out = np.empty(len(texts))
+        for at in range(0, len(texts), together):
+            part = order[at:at + together]
+            out[part] = self._score([texts[i] for i in part])
+        return out
+
+    def _score(self, texts: list[np.ndarray], window: int = 8192) -> np.ndarray:
+        """The same for texts in falling order of length: those still running are always
+        the first rows."""
+        lengths = np.array([len(t) for t in texts])
+        words = np.concatenate(texts)
         starts = np.cumsum(lengths) - lengths
         running = np.searchsorted(-lengths, -np.arange(lengths[0]))  # texts longer than each position
         total = np.zeros(len(texts))
@@ -106,9 +117,7 @@ class GatedModel:
                 found, _ = self.log_chances(np.concatenate(states), np.concatenate(read))
                 total += np.bincount(np.concatenate([np.arange(len(r)) for r in read]), found, len(texts))
                 states, read = [], []
-        out = np.empty(len(texts))
-        out[order] = total
-        return out
+        return total
 
     def fit(self, texts: list[np.ndarray], lanes: int = 128, length: int = 24, passes: int = 3, rate: float = 0.01) -> GatedModel:
         """Adam over windows of ``length`` words in ``lanes`` parallel streams of texts."""

@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in functions,
 runs inside whole-stage code generation; no Python runs per row.
 """
 
-from retailstar.functions.calendar import date_key, month_start, quarter_start, season
+from retailstar.functions.calendar import date_key, month_start, season
 from retailstar.functions.customer import generation_cohort, stored_age
 from retailstar.functions.money import growth_pct, to_price
 from retailstar.functions.text import (
@@ -17,7 +17,7 @@ from retailstar.functions.text import (
 )
 
 __all__ = [
-    "date_key", "month_start", "quarter_start", "season",
+    "date_key", "month_start", "season",
     "generation_cohort", "stored_age",
     "growth_pct", "to_price",
     "clean_department", "main_tone", "padded_article_key", "title_case", "trim_spaces",

@@ -30,10 +30,6 @@ def month_start(d) -> Column:
     return F.trunc(_col(d), "month")
 
 
-def quarter_start(d) -> Column:
-    return F.trunc(_col(d), "quarter")
-
-
 def season(month, labels: dict | None = None) -> Column:
     """Season label from a month number 1-12."""
     lab = dict(SEASON_LABELS, **(labels or {}))

@@ -31,7 +31,7 @@ from retailstar.operators.merge import insert_if_absent
 from retailstar.operators.validation import split_valid, validate_lines
 from retailstar.plans import approx, dashboard, publish, replay, reports
 from retailstar.plans.customers import apply_customer_updates, duplicate_customer_rows
-from retailstar.plans.load import LoadRejected, LoadResult, LoadStopped, load_batch, merged_dimensions
+from retailstar.plans.load import LoadResult, LoadStopped, load_batch, merged_dimensions
 from retailstar.plans.star import Star, facts_with_natural_keys, sales_star_view
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schemas import MONEY_SUM_TYPE, PRICE_TYPE
@@ -51,8 +51,8 @@ REPLACE_FROM = dt.datetime(2019, 12, 1)
 
 
 # ------------------------------------------------------------------ inputs
-def _purchases(spark, src, identity: bool = True) -> DataFrame:
-    return tables.read_purchases(spark, src, line_identity=identity)
+def _purchases(spark, src) -> DataFrame:
+    return tables.read_purchases(spark, src)
 
 
 def _year(spark, src, year: int = YEAR) -> DataFrame:
@@ -77,7 +77,7 @@ _BUILT: dict[tuple, tuple[str, list[LoadResult]]] = {}
 
 
 def _fingerprint(spark: SparkSession, src: str) -> tuple:
-    return tuple((name, *storage.signature(spark, tables.table_file(src, name)))
+    return tuple((name, *storage.signature(spark, tables.table_file(spark, src, name)))
                  for name in ("purchases", "shoppers", "articles"))
 
 
@@ -127,7 +127,7 @@ def stored_facts(wh: Warehouse, with_sale_id: bool = True) -> DataFrame:
 # ------------------------------------------------------------------ extract and validate
 def year_filter_job(spark, src):
     """Purchase lines of 2019, all columns unchanged."""
-    return extract.year_filter(_purchases(spark, src, identity=False), YEAR)
+    return extract.year_filter(_purchases(spark, src), YEAR)
 
 
 def customer_sample_job(spark, src):
@@ -137,7 +137,7 @@ def customer_sample_job(spark, src):
 
 def raw_extract_job(spark, src):
     """One year of purchases restricted to a seeded 5% sample of whole customers."""
-    year = extract.year_filter(_purchases(spark, src, identity=False), YEAR)
+    year = extract.year_filter(_purchases(spark, src), YEAR)
     return extract.customer_sample(year, FRACTION, SEED).select(
         "t_dat", "customer_id", "article_id", "price", "sales_channel_id")
 
@@ -145,7 +145,7 @@ def raw_extract_job(spark, src):
 def purchase_line_validation_job(spark, src):
     """Validate every purchase line; rejected lines (with reason) go to a quarantine table
     and passing lines to a clean table.  Returns the quarantine table."""
-    checked = validate_lines(_purchases(spark, src, identity=False), _shoppers(spark, src), _articles(spark, src))
+    checked = validate_lines(_purchases(spark, src), _shoppers(spark, src), _articles(spark, src))
     out = fresh_dir(spark, "validation")
     # One pass writes both tables: passing lines under passed=true, rejected under passed=false.
     checked.withColumn("passed", F.col("reason").isNull()).write.partitionBy("passed").parquet(out)
@@ -155,7 +155,7 @@ def purchase_line_validation_job(spark, src):
 def quarantine_summary_job(spark, src):
     """Rejected purchase lines per validation reason and sale month (null when the date is
     missing): where the feed's data-quality problems sit over time."""
-    checked = validate_lines(_purchases(spark, src, identity=False), _shoppers(spark, src), _articles(spark, src))
+    checked = validate_lines(_purchases(spark, src), _shoppers(spark, src), _articles(spark, src))
     return (checked.where(F.col("reason").isNotNull())
             .groupBy("reason", F.trunc("t_dat", "month").alias("sales_month"))
             .agg(F.count(F.lit(1)).cast("long").alias("lines"))
@@ -232,29 +232,33 @@ def replace_fact_days_job(spark, src):
         "customer_id_nk", "article_id_nk", "sales_channel_id", "price")
 
 
-def _load_or_keep(wh: Warehouse, lines, shoppers, articles, **kw) -> None:
-    try:
-        load_batch(wh, lines, shoppers, articles, **kw)
-    except LoadRejected as err:
-        log.error("load rejected, warehouse unchanged: %s", err)
-
-
-def star_schema_load_job(spark, src):
-    """The strict load of 2019 with a 5% customer sample; a rejected load stores nothing."""
-    wh = _fresh_warehouse(spark, "strict-load")
-    _load_or_keep(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
-                  load_id="y2019", fraction=FRACTION, seed=SEED, quarantine=False)
+def star_schema_load_job(spark, src, wh: Warehouse | None = None):
+    """The strict load of 2019 with a 5% customer sample, into ``wh`` or an empty warehouse.
+    Raises ``LoadRejected`` when a line breaks a rule; the warehouse then stays as it was."""
+    wh = wh or _fresh_warehouse(spark, "strict-load")
+    load_batch(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
+               load_id="y2019", fraction=FRACTION, seed=SEED, quarantine=False)
     return stored_facts(wh)
 
 
 def validated_star_load_job(spark, src):
     """The validated load of 2019 with a 5% customer sample."""
     wh = _fresh_warehouse(spark, "validated-load")
-    _load_or_keep(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
-                  load_id="y2019", fraction=FRACTION, seed=SEED)
+    load_batch(wh, _year(spark, src), _shoppers(spark, src), _articles(spark, src),
+               load_id="y2019", fraction=FRACTION, seed=SEED)
     return stored_facts(wh)
 
 
+def csv_delivery_star_load_job(spark, src):
+    """The validated load of all purchase files delivered as CSV, whatever their year.
+    Unreadable lines go to a quarantine table with file, line number and reason."""
+    wh = _fresh_warehouse(spark, "csv-load")
+    good, bad = parse_lines(tables.read_landing_lines(spark, src))
+    bad.write.parquet(wh.path("unreadable_lines"))
+    load_batch(wh, good.where(F.col("t_dat").isNotNull()), _shoppers(spark, src), _articles(spark, src), load_id="delivered")
+    return stored_facts(wh, with_sale_id=False)
+
+
 def _two_batches(spark, src):
     year = _year(spark, src)
     return (year.where(F.col("received_at") < F.lit(LATE_CUTOFF)),
@@ -296,15 +300,12 @@ def load_restart_after_stop_job(spark, src):
 def full_history_load_job(spark, src):
     """One validated load per year of the log, in date order, into one warehouse."""
     wh = _fresh_warehouse(spark, "history")
-    bounds = _purchases(spark, src, identity=False).agg(F.min("t_dat").alias("lo"), F.max("t_dat").alias("hi")).first()
-    if bounds["lo"] is not None:
-        for year in range(bounds["lo"].year, bounds["hi"].year + 1):
-            load_batch(wh, _year(spark, src, year), _shoppers(spark, src), _articles(spark, src), load_id=f"y{year}")
+    years = _purchases(spark, src).select(F.year("t_dat").alias("y")).where("y is not null").distinct().orderBy("y")
+    for (year,) in years.collect():
+        load_batch(wh, _year(spark, src, year), _shoppers(spark, src), _articles(spark, src), load_id=f"y{year}")
     star = Star.from_warehouse(wh)
-    cohorts = star.dim_customer.select("customer_sk", "generation_cohort")
-    return (star.fact.join(cohorts, "customer_sk")
-            .join(star.dim_date.select("date_sk", "full_date"), "date_sk")
-            .join(star.dim_customer.select("customer_sk", "customer_id_nk"), "customer_sk")
+    return (star.fact.join(star.dim_date.select("date_sk", "full_date"), "date_sk")
+            .join(star.dim_customer.select("customer_sk", "customer_id_nk", "generation_cohort"), "customer_sk")
             .join(star.dim_article.select("article_sk", "article_id_nk"), "article_sk")
             .join(star.dim_channel.select("channel_sk", "sales_channel_id"), "channel_sk")
             .select("full_date", "customer_id_nk", "article_id_nk", "sales_channel_id", "price", "generation_cohort"))

@@ -87,10 +87,10 @@ def sample_cut(batch: DataFrame, fraction: float, seed: int, customer_col: str =
 def customer_sample(batch: DataFrame, fraction: float = 0.05, seed: int = 42,
                     customer_col: str = "customer_id") -> DataFrame:
     """All lines of ``floor(n * fraction)`` customers chosen by seed; lines without a
-    customer are never sampled.  ``fraction >= 1`` keeps every line with a customer."""
+    customer are never sampled.  ``fraction >= 1`` keeps every line."""
     cust = F.col(customer_col)
     if fraction >= 1:
-        return batch.where(cust.isNotNull())
+        return batch
     cut = sample_cut(batch, fraction, seed, customer_col)
     return batch.where(cut.predicate(cust, seed))
 

@@ -4,9 +4,10 @@
   from the whole stored dimensions (inner joins, so unresolvable lines drop).
 * Identical purchase lines stay separate facts.
 * ``sale_id`` is unique and repeatable: ``epoch_day * 2^42 + bucket * 2^32 + n`` where
-  ``bucket`` is a hash of the line's source position and ``n`` numbers the lines of one
-  (day, bucket) in source order.  Hashing spreads even a day holding a third of all
-  lines over 1,024 window partitions, and the ids do not depend on partitioning.
+  ``bucket`` is a hash of the line's own values and ``n`` numbers the lines of one
+  (day, bucket) in the order of those values.  Identical lines are interchangeable, so the
+  stored rows do not depend on how or in what format the lines were delivered.  Hashing
+  spreads even a day holding a third of all lines over 1,024 window partitions.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from retailstar.functions.calendar import date_key
 from retailstar.functions.money import to_price
 from retailstar.functions.text import padded_article_key
 from retailstar.schemas import PRICE_TYPE
-from retailstar.sources.tables import LINE_FILE, LINE_ROW
 
 SALE_BUCKETS = 1024
 _DAY_SHIFT = 1 << 42
 _BUCKET_SHIFT = 1 << 32
 
+LINE_VALUES = ["customer_id", "article_id", "sales_channel_id", "price_raw"]
 FACT_COLUMNS = ["sale_id", "date_sk", "customer_sk", "article_sk", "channel_sk", "price"]
 
 
@@ -68,15 +69,14 @@ def lookup_losses(batch: DataFrame, dim_customer: DataFrame, dim_article: DataFr
     return joined.withColumn("drop_reason", reason)
 
 
-def with_sale_ids(facts: DataFrame, order: tuple[str, str] = (LINE_FILE, LINE_ROW),
-                  partitions: int | None = None) -> DataFrame:
+def with_sale_ids(facts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``sale_id``.  The range partitioning on (date_sk, bucket) also serves the
     write: each task then holds few days, so day partitions get few files.  The number
     of ranges is fixed (``spark.sql.shuffle.partitions`` by default) so the day files are
     written by many tasks rather than coalesced into one."""
     if partitions is None:
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) for c in order]
+    order_cols = [F.col(c) for c in LINE_VALUES]
     bucket = F.pmod(F.xxhash64(*order_cols), F.lit(SALE_BUCKETS))
     within = Window.partitionBy("date_sk", "_bucket").orderBy(*order_cols)
     epoch_day = F.datediff(F.col("t_dat"), F.lit("1970-01-01").cast("date")).cast("long")

@@ -6,17 +6,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task.
+# Largest side, in rows and in bytes of text, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast once counting shows it has at most ``max_rows`` rows;
-    a larger ``df`` is returned unmarked and joins by shuffle.  The side is cached by the
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast once a count shows that it has at most ``max_rows`` rows
+    and, written as JSON, ``max_bytes`` bytes; a larger ``df`` is returned unmarked and joins by shuffle.  The side is cached by the
     count so the join does not compute it again; it is small by the check, and Spark
     evicts cached blocks under memory pressure (a lost block is recomputed)."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
+        size = cached.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if size <= max_bytes:
+            return F.broadcast(cached)
     cached.unpersist()
     return df

@@ -6,14 +6,14 @@ Order of work (every step is a Spark job; nothing but counts reaches the driver)
 1. optional quarantine of invalid lines (validated load) or strict checks (strict load);
 2. customer sample (whole customers, by seed);
 3. dimension rows of the batch; channel and date merged insert-if-absent, customer and
-   article merged type-1; each merged dimension is staged as a new, invisible version;
-4. facts resolved against the staged dimensions and staged once;
+   article merged type-1; each merged dimension is written as a new, invisible version;
+4. facts resolved against those dimensions and staged once;
 5. audits on the staged tables: price domain, article orphans, key uniqueness, column
-   domains.  Any error removes the staged data and raises ``LoadRejected``; the
-   warehouse is unchanged;
-6. commit: dimension versions become visible, quarantined lines are written, then the
-   staged facts replace the stored facts of their days;
-7. post-load row reconciliation (a warning never fails the load).
+   domains.  Any error raises ``LoadRejected``;
+6. facts by day, quarantined and received lines are written, still invisible;
+7. one manifest makes all of it visible at once.  A failure at any earlier step removes what
+   this load wrote and leaves every warehouse table as it was;
+8. post-load row reconciliation (a warning never fails the load).
 """
 
 from __future__ import annotations
@@ -37,28 +37,25 @@ from retailstar.operators.dimensions import (
     build_dim_date,
 )
 from retailstar.operators.extract import customer_sample
-from retailstar.operators.facts import resolve_facts, stored_fact_columns, with_sale_ids
+from retailstar.operators.facts import LINE_VALUES, resolve_facts, stored_fact_columns, with_sale_ids
 from retailstar.operators.joins import small_side
 from retailstar.operators.merge import insert_if_absent, type1_upsert
 from retailstar.operators.validation import split_valid
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schemas import ARTICLE_ATTRIBUTES, PRICE_LIMIT
-from retailstar.sources.tables import LINE_FILE, LINE_ROW
 
 log = logging.getLogger(__name__)
 
 CUSTOMER_ATTRIBUTES = ["age", "generation_cohort", "club_member_status", "fashion_news_frequency", "postal_code"]
-RECEIVED_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id", LINE_FILE, LINE_ROW]
-STAGED_FACT_COLUMNS = ["date_sk", "customer_sk", "article_sk", "channel_sk", "price", "price_raw",
-                       "t_dat", LINE_FILE, LINE_ROW]
+RECEIVED_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
+STAGED_FACT_COLUMNS = ["date_sk", "customer_sk", "article_sk", "channel_sk", "price",
+                       *LINE_VALUES, "t_dat"]
 RECEIVED_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("article_id", T.LongType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("sales_channel_id", T.IntegerType()),
-    T.StructField(LINE_FILE, T.StringType()),
-    T.StructField(LINE_ROW, T.LongType()),
-    T.StructField("load", T.StringType()),
+    T.StructField("part", T.StringType()),
     T.StructField("t_dat", T.DateType()),
 ])
 
@@ -116,15 +113,14 @@ def merged_dimensions(wh: Warehouse, batch: DataFrame, shoppers: DataFrame, arti
 def _received_lines(wh: Warehouse, batch: DataFrame, load_id: str, cached: list) -> DataFrame:
     """Every line received so far (earlier loads plus this batch) on the batch's days.
     The small per-day table it caches is appended to ``cached`` for the caller to release."""
-    stored = wh.read_side_table("received_lines", RECEIVED_SCHEMA)
+    stored = wh.side_table("received_lines", RECEIVED_SCHEMA, but=load_id)
     mine = batch.select(*RECEIVED_COLUMNS)
     if stored is None:
         return mine
     distinct_days = batch.select(F.col("t_dat")).distinct()
     days = small_side(distinct_days)
     cached.append(distinct_days)
-    earlier = (stored.where(F.col("load") != F.lit(load_id))
-               .join(days, "t_dat", "left_semi").select(*RECEIVED_COLUMNS))
+    earlier = stored.join(days, "t_dat", "left_semi").select(*RECEIVED_COLUMNS)
     return earlier.unionByName(mine)
 
 
@@ -133,7 +129,7 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
                quarantine: bool = True, keep_received: bool = False,
                rebuild_touched_days: bool = False, customer_rows: DataFrame | None = None,
                stop_after: str | None = None) -> LoadResult:
-    """Load one batch of purchase lines (carrying ``src_file``/``src_row``) into ``wh``.
+    """Load one batch of purchase lines into ``wh``.
 
     ``quarantine`` moves lines with a missing customer, price or channel, or a price
     outside [0, 10000), to the quarantine table; without it such lines fail the load.
@@ -152,32 +148,37 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         raise LoadRejected("a sampled line has no sales channel")
 
     dims = merged_dimensions(wh, batch, shoppers, articles, customer_rows)
-    staged: dict[str, str] = {}
-    # A fresh staging folder per attempt: a crashed attempt's leftovers never block a rerun.
-    staging = wh.path("_staging", f"{load_id}-{uuid.uuid4().hex[:8]}")
-    facts_path = f"{staging}/fact_sales"
-    committed = False
+    # New folders for every attempt: a crashed attempt's leftovers never block a rerun.
+    folder = f"{load_id}-{uuid.uuid4().hex[:8]}"
+    staging = wh.path("_staging", folder)
+    versions: dict[str, str] = {}
+    written = [staging]
     cached: list[DataFrame] = []
+    published = False
     try:
         # The four dimension writes are independent Spark jobs: submit them together.
+        failures = []
         with ThreadPoolExecutor(max_workers=len(dims)) as pool:
             futures = {table: pool.submit(wh.stage_dimension, table, df) for table, df in dims.items()}
-        failures = [f.exception() for f in futures.values() if f.exception() is not None]
-        staged.update({t: f.result() for t, f in futures.items() if f.exception() is None})
+        for table, future in futures.items():
+            if future.exception() is None:
+                versions[table] = future.result()
+                written.append(wh.path(table, versions[table]))
+            else:
+                failures.append(future.exception())
         if failures:
             raise failures[0]
-        stored_dims = {t: wh.read_staged(t, p) for t, p in staged.items()}
+        stored_dims = {t: wh.read_staged(t, wh.path(t, v)) for t, v in versions.items()}
+        if stop_after == "dimensions":
+            raise LoadStopped("stopped after the dimension writes, before the fact writes")
         # Facts are resolved once and staged; sale ids are assigned when they are written,
         # so the range partitioning's sampling pass re-reads the staged files instead of
-        # re-running the lookups.  The fact count is observed during staging.
+        # re-running the lookups.
         fact_lines = _received_lines(wh, batch, load_id, cached) if rebuild_touched_days else batch
         facts = resolve_facts(fact_lines, stored_dims["dim_customer"], stored_dims["dim_article"],
                               stored_dims["dim_channel"])
-        fact_obs = Observation(f"facts-{uuid.uuid4().hex}")
-        (facts.select(*STAGED_FACT_COLUMNS)
-         .observe(fact_obs, F.count(F.lit(1)).alias("facts"))
-         .write.mode("errorifexists").parquet(facts_path))
-        candidate = spark.read.parquet(facts_path)
+        facts.select(*STAGED_FACT_COLUMNS).write.mode("errorifexists").parquet(f"{staging}/fact_sales")
+        candidate = spark.read.parquet(f"{staging}/fact_sales")
 
         findings = _audit(candidate, stored_dims)
         if findings:
@@ -185,40 +186,36 @@ def load_batch(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: D
         if stop_after == "staging":
             raise LoadStopped("stopped before commit")
 
-        wh.commit(list(staged.values()))
-        committed = True
-        if stop_after == "dimensions":
-            raise LoadStopped("stopped after the dimension writes, before the fact writes")
-        # Quarantine, received lines, the fact write and the batch count are independent
-        # jobs once the dimensions are committed: run them together.
+        # The remaining writes and counts are independent jobs: run them together.
         q_obs = Observation(f"quarantine-{uuid.uuid4().hex}")
-        tasks = {"facts": lambda: wh.replace_fact_days(with_sale_ids(candidate).select(*stored_fact_columns())),
+        tasks = {"facts": lambda: wh.stage_facts(folder, with_sale_ids(candidate).select(*stored_fact_columns())),
+                 "days": lambda: candidate.groupBy("date_sk").count().collect(),
                  "batch_rows": batch.count}
+        side = {}
         if rejected is not None:
-            tasks["quarantine"] = lambda: wh.write_per_load(
-                "quarantine", load_id, rejected.observe(q_obs, F.count(F.lit(1)).alias("n")))
+            side["quarantine"] = (load_id, folder)
+            tasks["quarantine"] = lambda: wh.stage_side(
+                "quarantine", folder, rejected.observe(q_obs, F.count(F.lit(1)).alias("n")))
         if keep_received:
-            tasks["received"] = lambda: wh.write_per_load("received_lines", load_id,
-                                                          batch.select(*RECEIVED_COLUMNS), ["t_dat"])
+            side["received_lines"] = (load_id, folder)
+            tasks["received"] = lambda: wh.stage_side(
+                "received_lines", folder, batch.select(*RECEIVED_COLUMNS).repartition("t_dat", F.pmod(F.xxhash64("customer_id"), F.lit(4))),
+                ["t_dat"])
+        written += [wh.path("fact_sales", f"load={folder}"), *[wh.path(t, f"part={folder}") for t in side]]
         with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
             futures = {name: pool.submit(task) for name, task in tasks.items()}
-        for future in futures.values():
-            if future.exception() is not None:
-                raise future.exception()
-        batch_rows = futures["batch_rows"].result()
-        quarantined = int(q_obs.get["n"]) if rejected is not None else 0
-        inserted = int(fact_obs.get["facts"])
-    except BaseException:
-        if not committed:
-            for where in staged.values():
-                wh.remove_staged(where)
-        raise
+        results = {name: future.result() for name, future in futures.items()}
+        wh.publish(versions, {str(r["date_sk"]): [folder, r["count"]] for r in results["days"]}, side)
+        published = True
     finally:
-        wh.remove_staged(staging)
+        for where in written[:1] if published else written:
+            wh.remove_staged(where)
         for df in cached:
             df.unpersist()
 
-    stored = wh.facts().count()
+    batch_rows, inserted = results["batch_rows"], sum(r["count"] for r in results["days"])
+    quarantined = int(q_obs.get["n"]) if rejected is not None else 0
+    stored = sum(rows for _, rows in wh.manifest()["days"].values())
     status = "ok" if stored >= batch_rows else "warn"
     if status == "warn":
         log.warning("row reconciliation: %d stored facts, %d batch lines", stored, batch_rows)

@@ -1,29 +1,26 @@
 """The warehouse store: four dimensions and one fact table as Parquet under one root.
 
-* A dimension is rewritten whole by each load (a merge reads the stored table, so it
-  cannot overwrite the same path).  Each write goes to a new version folder
-  ``<root>/<table>/v000007``; a version becomes visible only when the load commits and
-  writes its ``_COMMITTED`` marker, and readers take the newest committed version.  A
-  load that fails its audits removes the versions it staged.
-* The fact table is partitioned by ``date_sk``.  Loads replace whole days with dynamic
-  partition overwrite: only the days present in the written data are replaced.
-* Quarantined lines and (optionally) received lines are kept per load.
-
-One writer at a time is assumed.  Plain Parquet gives no multi-table transaction: a
-crash between the dimension commit and the fact write leaves new dimension versions
-with the old facts, which a rerun of the same load repairs.
+Every load writes new folders only: a version of each dimension, its facts by day, and its
+quarantined and received lines.  Then it publishes one small manifest that names the folders
+in force: each dimension's version, for each day the load whose facts count, and each load's
+side tables.  Readers follow the newest manifest, so they see a load whole or not at all, and
+a load that fails or stops at any step changes nothing.
+
+One writer at a time is assumed; a second one that publishes the same number fails.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar import schemas, storage
 
-COMMIT_MARKER = "_COMMITTED"
+MANIFESTS = "_manifests"
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -50,85 +47,93 @@ class Warehouse:
         if path.startswith(self.root + "/"):
             storage.remove_tree(self.spark, path)
 
-    # ---------------------------------------------------------------- dimensions
-    def _versions(self, table: str) -> list[tuple[int, str]]:
-        out = []
-        for name in self.children(self.path(table)):
-            m = _VERSION.match(name)
-            if m:
-                out.append((int(m.group(1)), name))
-        return out
+    # ---------------------------------------------------------------- manifest
+    def manifest(self) -> dict:
+        """``dimensions``: version folder by table; ``days``: [load folder, rows] by date key;
+        ``replaced``: the date keys of a load folder that a later load replaced; ``side``:
+        folders by side table and load id."""
+        names = [n for n in self.children(self.path(MANIFESTS)) if n.endswith(".json")]
+        if not names:
+            return {"dimensions": {}, "days": {}, "replaced": {}, "side": {}}
+        return json.loads(storage.read_text(self.spark, self.path(MANIFESTS, max(names))))
+
+    def publish(self, dimensions: dict[str, str], days: dict | None = None, side: dict | None = None) -> None:
+        """Make a load visible: the named dimension versions, its days (they replace the
+        stored ones) and its side tables ({table: (load id, folder)})."""
+        new = self.manifest()
+        new["dimensions"] |= dimensions
+        for day in (days or {}).keys() & new["days"].keys():
+            new["replaced"].setdefault(new["days"][day][0], []).append(int(day))
+        new["days"] |= days or {}
+        for table, (load_id, folder) in (side or {}).items():
+            new["side"].setdefault(table, {})[load_id] = folder
+        number = len([n for n in self.children(self.path(MANIFESTS)) if n.endswith(".json")]) + 1
+        storage.write_once(self.spark, self.path(MANIFESTS, f"{number:08d}.json"), json.dumps(new))
 
+    # ---------------------------------------------------------------- dimensions
     def committed_version(self, table: str) -> str | None:
-        for _, name in sorted(self._versions(table), reverse=True):
-            if self.exists(self.path(table, name, COMMIT_MARKER)):
-                return self.path(table, name)
-        return None
+        version = self.manifest()["dimensions"].get(table)
+        return self.path(table, version) if version else None
 
     def dimension(self, table: str) -> DataFrame | None:
-        """Newest committed version of a dimension, or None before the first load."""
+        """The published version of a dimension, or None before the first load."""
         where = self.committed_version(table)
-        if where is None:
-            return None
-        return self.spark.read.schema(schemas.WAREHOUSE_SCHEMAS[table]).parquet(where)
+        return self.read_staged(table, where) if where else None
 
     def table(self, table: str) -> DataFrame:
         """Any warehouse table; an absent one reads as an empty frame of its schema."""
         if table == "fact_sales":
             return self.facts()
         df = self.dimension(table)
-        if df is None:
-            return self.spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[table])
-        return df
+        return self.spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[table]) if df is None else df
 
     def stage_dimension(self, table: str, df: DataFrame) -> str:
-        """Write a new, not yet visible version of a dimension; returns its path."""
-        versions = self._versions(table)
-        number = (max(v for v, _ in versions) + 1) if versions else 1
-        where = self.path(table, f"v{number:06d}")
+        """Write a new, not yet visible version of a dimension; returns its folder's name."""
+        taken = [int(m.group(1)) for m in map(_VERSION.match, self.children(self.path(table))) if m]
+        version = f"v{max(taken, default=0) + 1:06d}"
         schema = schemas.WAREHOUSE_SCHEMAS[table]
-        df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
-            .write.mode("errorifexists").parquet(where)
-        return where
+        (df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+         .write.mode("errorifexists").parquet(self.path(table, version)))
+        return version
 
     def read_staged(self, table: str, where: str) -> DataFrame:
         return self.spark.read.schema(schemas.WAREHOUSE_SCHEMAS[table]).parquet(where)
 
-    def commit(self, staged: list[str]) -> None:
-        for where in staged:
-            self.touch(f"{where}/{COMMIT_MARKER}")
-
     # ---------------------------------------------------------------- facts
-    @property
-    def fact_path(self) -> str:
-        return self.path("fact_sales")
-
     def facts(self) -> DataFrame:
-        if not self.exists(self.fact_path):
+        """The facts of every day, each from the load that wrote the day last."""
+        manifest = self.manifest()
+        folders = sorted({folder for folder, _ in manifest["days"].values()})
+        if not folders:
             return self.spark.createDataFrame([], schemas.FACT_SALES)
-        return self.spark.read.schema(schemas.FACT_SALES).parquet(self.fact_path)
-
-    def replace_fact_days(self, facts: DataFrame) -> None:
-        """Replace every stored day present in ``facts`` by those facts; other days stay.
-        An empty frame changes nothing."""
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_sk").parquet(self.fact_path))
+        root = self.path("fact_sales")
+        schema = T.StructType([*schemas.FACT_SALES.fields, T.StructField("load", T.StringType())])
+        found = (self.spark.read.schema(schema).option("basePath", root)
+                 .parquet(*[f"{root}/load={folder}" for folder in folders]))
+        for folder in folders:
+            if gone := manifest["replaced"].get(folder):
+                found = found.where(~((F.col("load") == folder) & F.col("date_sk").isin(gone)))
+        return found.select(*schemas.FACT_SALES.fieldNames())
+
+    def stage_facts(self, folder: str, facts: DataFrame) -> str:
+        """Write a load's facts by day, not yet visible; returns their path."""
+        where = self.path("fact_sales", f"load={folder}")
+        facts.write.mode("errorifexists").partitionBy("date_sk").parquet(where)
+        return where
 
     # ---------------------------------------------------------------- per-load tables
-    def write_per_load(self, table: str, load_id: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write (or rewrite, when a load is rerun) one load's slice of a side table."""
-        where = self.path(table, f"load={load_id}")
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(where)
+    def stage_side(self, table: str, folder: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write one load's part of a side table, not yet visible; returns its path."""
+        where = self.path(table, f"part={folder}")
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(where)
         return where
 
-    def read_side_table(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        where = self.path(table)
-        if not self.exists(where) or not any(n.startswith("load=") for n in self.children(where)):
+    def side_table(self, table: str, schema: T.StructType | None = None, but: str | None = None) -> DataFrame | None:
+        """The published parts of a side table, without those of load ``but``."""
+        folders = [f for load_id, f in self.manifest()["side"].get(table, {}).items() if load_id != but]
+        if not folders:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("basePath", where).parquet(where)
+        root = self.path(table)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.option("basePath", root).parquet(*[f"{root}/part={f}" for f in folders])

@@ -15,7 +15,6 @@ PURCHASES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
-PURCHASE_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
 
 SHOPPERS = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -27,7 +26,6 @@ SHOPPERS = T.StructType([
     T.StructField("postal_code", T.StringType()),
 ])
 
-CUSTOMER_COLUMNS = ["customer_id", "age", "club_member_status", "fashion_news_frequency", "postal_code"]
 
 ARTICLES = T.StructType([
     T.StructField("article_id", T.LongType()),
@@ -129,12 +127,6 @@ WAREHOUSE_SCHEMAS = {
 }
 
 # Surrogate key and natural key of each dimension.
-DIMENSION_KEYS = {
-    "dim_customer": ("customer_sk", "customer_id_nk"),
-    "dim_article": ("article_sk", "article_id_nk"),
-    "dim_date": ("date_sk", "date_sk"),
-    "dim_channel": ("channel_sk", "sales_channel_id"),
-}
 
 # Keys whose values must be unique in each table.
 UNIQUE_KEYS = [

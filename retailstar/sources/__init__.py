@@ -8,10 +8,9 @@ from retailstar.sources.tables import (
     read_shopper_updates,
     read_shoppers,
     read_table,
-    with_line_identity,
 )
 
 __all__ = [
     "read_articles", "read_landing_lines", "read_purchases", "read_shopper_updates",
-    "read_shoppers", "read_table", "with_line_identity",
+    "read_shoppers", "read_table",
 ]

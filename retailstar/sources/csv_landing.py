@@ -22,9 +22,10 @@ from retailstar.sources.files import qualifies, split_path
 from retailstar.sources.tables import NULL_TOKENS
 
 # One CSV field: a quoted field (doubled quotes inside), an unquoted field that does not
-# start with a quote, or nothing.
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# start with a quote, or nothing.  Possessive repeats never go back, so the length of a field
+# or line does not deepen the matcher's stack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 # Each match consumes its leading comma, so the line is prefixed with one.
 FIELD_PATTERN = rf",({_FIELD})"
 
@@ -44,24 +45,34 @@ def _fields(text):
         .otherwise(f))
 
 
-def parse_lines(lines: DataFrame, keyword: str = "transactions",
-                null_tokens: list[str] | None = None, cached: list | None = None) -> tuple[DataFrame, DataFrame]:
+def choose_files(lines: DataFrame, keyword: str = "transactions", earlier: DataFrame | None = None) -> DataFrame:
+    """``file_name`` of each folder's purchase file: the one in ``earlier`` (chosen before), else
+    the first by name that qualifies."""
+    def tagged(files: DataFrame, turn: int, ok) -> DataFrame:
+        folder, base = split_path(F.col("file_name"))
+        return files.where(ok(base)).select(folder.alias("folder"), F.struct(F.lit(turn).alias("turn"), "file_name").alias("file"))
+
+    files = tagged(lines, 1, lambda base: qualifies(base, keyword))
+    if earlier is not None:
+        files = files.unionByName(tagged(earlier, 0, lambda _: F.lit(True)))
+    return files.groupBy("folder").agg(F.min("file").alias("file")).select("file.file_name")
+
+
+def parse_lines(lines: DataFrame, keyword: str = "transactions", null_tokens: list[str] | None = None,
+                cached: list | None = None, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the chosen files among ``lines``.
 
     Returns ``(good, quarantine)``: typed purchase rows keyed by (file_name, line_no),
     and unreadable lines with a reason.  Header lines, empty lines and lines of files
     that are not chosen for ``keyword`` appear in neither.  The two small tables cached
     for broadcast are appended to ``cached`` when given, for the caller to release once
-    the results are written.
+    the results are written.  ``earlier`` names files chosen before, which keep their place.
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
-    folder, base = split_path(F.col("file_name"))
     # Two small tables instead of windows over the lines: the chosen file of each folder
     # and the header of each chosen file.  Both are broadcast after a size check, so the
     # lines themselves are never shuffled, however large one folder or file is.
-    chosen_files = (lines.select(folder.alias("folder"), "file_name", qualifies(base, keyword).alias("ok"))
-                    .groupBy("folder").agg(F.min(F.when(F.col("ok"), F.col("file_name"))).alias("file_name"))
-                    .where(F.col("file_name").isNotNull()).select("file_name"))
+    chosen_files = choose_files(lines, keyword, earlier)
     chosen = small_side(chosen_files)
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     # Each line is split once, below the header join; expressions above the join read the

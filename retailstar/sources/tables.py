@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailstar import schemas
+from retailstar import schemas, storage
 from retailstar.session import table_path
+from retailstar.sources.files import pick_file
 
 # Text that pandas-style readers treat as a missing value.  'NONE' in capitals is data.
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "<NA>", "#N/A"]
 
-LINE_FILE = "src_file"
-LINE_ROW = "src_row"
+# Word that the name of each table's delivered file holds.
+KEYWORDS = {"purchases": "transactions", "shoppers": "customers", "articles": "articles",
+            "shopper_updates": "updates", "landing_lines": "landing"}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,45 +50,35 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
-def with_line_identity(df: DataFrame) -> DataFrame:
-    """Add a stable identity of each source line: the file it came from and its row
-    position in that file.  It orders lines repeatably for key numbering, independent
-    of how Spark splits the files into partitions."""
-    return df.withColumns({
-        LINE_FILE: F.col("_metadata.file_path"),
-        LINE_ROW: F.col("_metadata.row_index").cast("long"),
-    })
-
-
-def read_purchases(spark: SparkSession, source: str, line_identity: bool = False) -> DataFrame:
+def read_purchases(spark: SparkSession, source: str) -> DataFrame:
     """The purchase log, one row per article sold."""
-    df = read_table(spark, table_file(source, "purchases"), schemas.PURCHASES)
-    return with_line_identity(df) if line_identity else df
+    return read_table(spark, table_file(spark, source, "purchases"), schemas.PURCHASES)
 
 
 def read_shoppers(spark: SparkSession, source: str) -> DataFrame:
     """The customer file, one row per customer."""
-    return read_table(spark, table_file(source, "shoppers"), schemas.SHOPPERS)
+    return read_table(spark, table_file(spark, source, "shoppers"), schemas.SHOPPERS)
 
 
 def read_articles(spark: SparkSession, source: str) -> DataFrame:
     """The article catalogue, one row per article."""
-    return read_table(spark, table_file(source, "articles"), schemas.ARTICLES)
+    return read_table(spark, table_file(spark, source, "articles"), schemas.ARTICLES)
 
 
 def read_shopper_updates(spark: SparkSession, source: str) -> DataFrame:
     """Weekly customer-attribute deliveries."""
-    return read_table(spark, table_file(source, "shopper_updates"), schemas.SHOPPER_UPDATES)
+    return read_table(spark, table_file(spark, source, "shopper_updates"), schemas.SHOPPER_UPDATES)
 
 
 def read_landing_lines(spark: SparkSession, source: str) -> DataFrame:
     """Text lines of delivered CSV files, one row per (file_name, line_no)."""
-    return read_table(spark, table_file(source, "landing_lines"), schemas.LANDING_LINES)
+    return read_table(spark, table_file(spark, source, "landing_lines"), schemas.LANDING_LINES)
 
 
-def table_file(source: str, name: str) -> str:
-    """``source`` is either a folder holding ``<name>.parquet`` or a direct file path."""
-    lowered = source.lower()
-    if lowered.endswith(".parquet") or lowered.endswith(".csv"):
+def table_file(spark: SparkSession, source: str, name: str) -> str:
+    """The file of one table: ``source`` itself if it is a file, else ``<name>.parquet`` in the
+    folder ``source``, else the folder's data file for the table's keyword."""
+    if source.lower().endswith((".parquet", ".csv")):
         return source
-    return table_path(source, name)
+    path = table_path(source, name)
+    return path if storage.exists(spark, path) else pick_file(spark, source, KEYWORDS[name])

@@ -40,17 +40,42 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all."""
+    fs, p = _fs(spark, path)
+    draft = p.suffix(".draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, p):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def signature(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(length, modification time) of a file, to notice when it is replaced."""
+def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(files, total length, newest modification time) of a file, or of all files below a
+    folder, to notice when any of them is replaced."""
     fs, p = _fs(spark, path)
-    status = fs.getFileStatus(p)
-    return int(status.getLen()), int(status.getModificationTime())
+    found, length, newest = fs.listFiles(p, True), 0, 0
+    count = 0
+    while found.hasNext():
+        status = found.next()
+        count, length = count + 1, length + int(status.getLen())
+        newest = max(newest, int(status.getModificationTime()))
+    return count, length, newest
 
 
 def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:

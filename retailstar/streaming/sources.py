@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar import schemas, storage
-from retailstar.sources.tables import LINE_FILE, LINE_ROW
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -25,10 +23,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def purchase_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchase lines as they land, with each line's source file and row position."""
-    return (parquet_stream(spark, path, schemas.PURCHASES, max_files_per_trigger)
-            .withColumns({LINE_FILE: F.col("_metadata.file_path"),
-                          LINE_ROW: F.col("_metadata.row_index").cast("long")}))
+    """Purchase lines as they land."""
+    return parquet_stream(spark, path, schemas.PURCHASES, max_files_per_trigger)
 
 
 def landing_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retailstar import schemas
 
@@ -56,15 +55,13 @@ def articles(spark: SparkSession, rows=ARTICLES) -> DataFrame:
     return spark.createDataFrame(full, schemas.ARTICLES)
 
 
-def purchases(spark: SparkSession, rows=SALES, source: str = "fixture", arrival: dt.datetime | None = None) -> DataFrame:
-    """Purchase lines with a source identity (file name and row position)."""
+def purchases(spark: SparkSession, rows=SALES, arrival: dt.datetime | None = None) -> DataFrame:
+    """Purchase lines, received the night after the sale unless ``arrival`` is given."""
     stamped = []
-    for i, (d, cid, aid, price, ch) in enumerate(rows):
+    for d, cid, aid, price, ch in rows:
         received = arrival or (dt.datetime.combine(d, dt.time(3)) + dt.timedelta(days=1) if d else dt.datetime(2019, 1, 1))
-        stamped.append((d, cid, aid, price, ch, received, source, i))
-    schema = T.StructType(schemas.PURCHASES.fields + [T.StructField("src_file", T.StringType()),
-                                                      T.StructField("src_row", T.LongType())])
-    return spark.createDataFrame(stamped, schema)
+        stamped.append((d, cid, aid, price, ch, received))
+    return spark.createDataFrame(stamped, schemas.PURCHASES)
 
 
 def year_2019(df: DataFrame) -> DataFrame:

@@ -53,3 +53,13 @@ def test_parse_by_header_with_quarantine(spark):
     assert reasons == {("2019-05-01", 5): "field_count", ("2019-05-01", 6): "bad_date",
                        ("2019-05-01", 7): "bad_date", ("2019-05-01", 8): "bad_channel",
                        ("2019-05-01", 9): "malformed_quotes", ("2019-05-04", 2): "bad_price"}
+
+
+def test_very_long_fields_and_lines_parse(spark):
+    header = "t_dat,customer_id,article_id,price,sales_channel_id,note"
+    notes = ['"' + "x" * 100_000 + '"', '"' + 'say ""hi"", ' * 10_000 + '"', "y" * 100_000]
+    rows = [("drops/d/a/transactions_1.csv", i + 1, line) for i, line in
+            enumerate([header, *[f"2019-05-01,c1,5,0.5,1,{n}" for n in notes], "2019-05-01,c1,5,0.5,1" + "," * 50_000])]
+    good, bad = parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert sorted(r.line_no for r in good.collect()) == [2, 3, 4]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(5, "field_count")]

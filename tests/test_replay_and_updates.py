@@ -27,7 +27,7 @@ DELIVERED = [
 
 
 def delivered_lines(spark):
-    rows = [(*sale, at, "fixture", i) for i, (sale, at) in enumerate(DELIVERED)]
+    rows = [(*sale, at) for sale, at in DELIVERED]
     schema = fixtures.purchases(spark, []).schema
     return spark.createDataFrame(rows, schema)
 
@@ -82,7 +82,7 @@ def test_weekly_runner_resumes_and_matches_all_at_once(spark):
     rows = [(D(2019, 1, 7), "c1", 50.0, "ACTIVE", "NONE", None), (D(2019, 1, 7), "c3", None, None, None, "p3"),
             (D(2019, 1, 14), "c1", None, "LEFT CLUB", None, "p1b"), (D(2019, 1, 21), "c5", 70.0, None, None, None)]
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="weekly-"))
-    wh.commit([wh.stage_dimension("dim_customer", start_dim(spark))])
+    wh.publish({"dim_customer": wh.stage_dimension("dim_customer", start_dim(spark))})
     assert apply_weekly_deliveries(wh, updates(spark, rows), max_deliveries=1) == ["20190107"]
     assert apply_weekly_deliveries(wh, updates(spark, rows)) == ["20190114", "20190121"]
     stepwise = {r.customer_id_nk: tuple(r)[2:] for r in wh.table("dim_customer").collect()}

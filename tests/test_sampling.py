@@ -53,9 +53,9 @@ def test_seed_changes_members(spark):
     assert len(a) == len(b) == 12 and a != b
 
 
-def test_full_fraction_keeps_every_line_with_a_customer(spark):
+def test_full_fraction_keeps_every_line(spark):
     df = lines_for(spark, 30)
-    assert customer_sample(df, 1.0, 42).count() == df.where(F.col("customer_id").isNotNull()).count()
+    assert customer_sample(df, 1.0, 42).count() == df.count()
 
 
 def test_year_filter_is_a_pushed_range(spark, tmp_path):

@@ -25,7 +25,7 @@ BATCHES = [
 
 
 def land(spark, folder, index):
-    raw = fixtures.purchases(spark, BATCHES[index]).drop("src_file", "src_row")
+    raw = fixtures.purchases(spark, BATCHES[index])
     raw.coalesce(1).write.parquet(os.path.join(folder, f"part-{index}"))
 
 
@@ -83,3 +83,15 @@ def test_landing_ingest_reads_each_file_once(spark):
     got = sorted((r.file_name, r.line_no) for r in spark.read.parquet(out + "/purchases").collect())
     good, _ = parse_lines(lines)
     assert got == sorted((r.file_name, r.line_no) for r in good.collect())
+
+
+def test_landing_ingest_reads_a_file_split_over_batches(spark):
+    landing_dir = tempfile.mkdtemp(prefix="lines-")
+    lines = lines_df(spark)
+    out, checkpoint = tempfile.mkdtemp(prefix="ingest-"), tempfile.mkdtemp(prefix="ckpt-")
+    for i, part in enumerate([F.col("line_no") <= 4, (F.col("line_no") >= 3) & (F.col("line_no") < 8), F.col("line_no") >= 8]):
+        lines.where(part).coalesce(1).write.parquet(os.path.join(landing_dir, f"part{i}"))
+        landing.run_ingest(landing_line_stream(spark, landing_dir + "/*"), out, checkpoint)
+    for got, expected in zip(("purchases", "quarantine"), parse_lines(lines)):
+        stored = spark.read.parquet(f"{out}/{got}").select(expected.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))

@@ -62,8 +62,10 @@ class LanguageModel:
     def fit(cls, counts: np.ndarray, labels: list[str], steps: int = 200, decay: float = 1e-5) -> LanguageModel:
         languages = sorted(set(labels))
         code = codewords(len(languages))
-        x, target = normalised(counts), code[[languages.index(v) for v in labels]]
-        weights = np.zeros((FEATURES, code.shape[1]))
+        # Single precision throughout: mixed types would copy the whole sample in every step.
+        x = normalised(counts.astype("float32"))
+        target = code[[languages.index(v) for v in labels]].astype("float32")
+        weights = np.zeros((FEATURES, code.shape[1]), "float32")
         speed = np.zeros_like(weights)
         for _ in range(steps):  # logistic loss, gradient descent with momentum
             pull = x.T @ (target * sigmoid(-target * (x @ weights))) / len(x) - decay * weights

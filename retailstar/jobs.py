@@ -29,7 +29,7 @@ from retailstar.operators.facts import build_facts, lookup_losses
 from retailstar.operators.keys import assign_keys
 from retailstar.operators.merge import insert_if_absent
 from retailstar.operators.validation import split_valid, validate_lines
-from retailstar.plans import approx, dashboard, publish, replay, reports
+from retailstar.plans import approx, baskets, dashboard, loyalty, publish, replay, reports
 from retailstar.plans.customers import apply_customer_updates, duplicate_customer_rows
 from retailstar.plans.load import LoadResult, LoadStopped, load_batch, merged_dimensions
 from retailstar.plans.star import Star, facts_with_natural_keys, sales_star_view
@@ -297,11 +297,16 @@ def load_restart_after_stop_job(spark, src):
     return stored_facts(wh)
 
 
+def _years(spark, src) -> tuple[int, ...]:
+    """The years that the log has lines of."""
+    years = _purchases(spark, src).select(F.year("t_dat").alias("y")).where("y is not null").distinct().orderBy("y")
+    return tuple(year for (year,) in years.collect())
+
+
 def full_history_load_job(spark, src):
     """One validated load per year of the log, in date order, into one warehouse."""
     wh = _fresh_warehouse(spark, "history")
-    years = _purchases(spark, src).select(F.year("t_dat").alias("y")).where("y is not null").distinct().orderBy("y")
-    for (year,) in years.collect():
+    for year in _years(spark, src):
         load_batch(wh, _year(spark, src, year), _shoppers(spark, src), _articles(spark, src), load_id=f"y{year}")
     star = Star.from_warehouse(wh)
     return (star.fact.join(star.dim_date.select("date_sk", "full_date"), "date_sk")
@@ -437,6 +442,40 @@ def customer_purchase_summary_job(spark, src):
     return reports.customer_purchase_summary(standard_star(spark, src))
 
 
+def history_star(spark: SparkSession, src: str) -> Star:
+    """The star holding every year of the log."""
+    return Star.from_warehouse(_built_warehouse(spark, src, _years(spark, src))[0])
+
+
+def customer_value_scores_job(spark, src):
+    """Recency, frequency and revenue scores of every customer, to pick campaign groups."""
+    return loyalty.customer_value_scores(history_star(spark, src))
+
+
+def first_purchase_retention_job(spark, src):
+    """How many new customers still buy in later months, and for how much."""
+    return loyalty.first_purchase_retention(history_star(spark, src))
+
+
+def _staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for plans that read it repeatedly."""
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def basket_report_job(spark, src):
+    """Average value and size of baskets by month, generation and channel."""
+    found = baskets.priced_baskets(tables.read_receipts(spark, src), tables.read_receipt_lines(spark, src))
+    return baskets.basket_report(_staged(found, "priced-baskets"), _shoppers(spark, src))
+
+
+def product_types_bought_together_job(spark, src):
+    """Garment types that each generation buys together more often than chance."""
+    found = baskets.typed_baskets(tables.read_receipts(spark, src), tables.read_receipt_lines(spark, src), _articles(spark, src))
+    return baskets.types_bought_together(_staged(found, "typed-baskets"), _shoppers(spark, src))
+
+
 def monthly_channel_activity_job(spark, src):
     return reports.monthly_channel_activity(standard_star(spark, src))
 

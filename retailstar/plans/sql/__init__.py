@@ -27,7 +27,8 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """The full statement for ``name``.  A file whose first line is ``-- uses: standard_star``
-    is appended to the star's common table expressions; one that reads
+    is appended to the star's common table expressions; with another name, the file may
+    read what that statement returns as a table of that name.  One that reads
     ``-- same as: other`` returns what ``other`` returns."""
     body = _text(name)
     first = body.lstrip().splitlines()[0] if body.strip() else ""
@@ -40,4 +41,7 @@ def statement(name: str) -> str:
         else:
             rest = "\n" + rest
         return "WITH " + _text(STAR_PREFIX).strip() + rest
+    if first.startswith("-- uses:"):
+        other = first.split(":", 1)[1].strip()
+        return f"WITH {other} AS ({statement(other)})\n{body.lstrip()[len(first):].lstrip()}"
     return body

@@ -56,6 +56,20 @@ SHOPPER_UPDATES = T.StructType([
     T.StructField("postal_code", T.StringType()),
 ])
 
+RECEIPTS = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("t_dat", T.DateType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("sales_channel_id", T.IntegerType()),
+])
+
+RECEIPT_LINES = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("article_id", T.LongType()),
+    T.StructField("price", T.DoubleType()),
+])
+
 LANDING_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),

@@ -21,7 +21,8 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "<N
 
 # Word that the name of each table's delivered file holds.
 KEYWORDS = {"purchases": "transactions", "shoppers": "customers", "articles": "articles",
-            "shopper_updates": "updates", "landing_lines": "landing"}
+            "shopper_updates": "updates", "landing_lines": "landing",
+            "receipts": "receipts", "receipt_lines": "receipt_lines"}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -70,6 +71,16 @@ def read_shopper_updates(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, table_file(spark, source, "shopper_updates"), schemas.SHOPPER_UPDATES)
 
 
+def read_receipts(spark: SparkSession, source: str) -> DataFrame:
+    """Receipts of the tills and the web shop, one row per receipt."""
+    return read_table(spark, table_file(spark, source, "receipts"), schemas.RECEIPTS)
+
+
+def read_receipt_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Lines of the receipts; a receipt delivered again repeats its lines."""
+    return read_table(spark, table_file(spark, source, "receipt_lines"), schemas.RECEIPT_LINES)
+
+
 def read_landing_lines(spark: SparkSession, source: str) -> DataFrame:
     """Text lines of delivered CSV files, one row per (file_name, line_no)."""
     return read_table(spark, table_file(spark, source, "landing_lines"), schemas.LANDING_LINES)

@@ -32,8 +32,8 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_monthly_active_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
-    joined = star.fact.select("customer_sk", month_sk().alias("month_sk"), "price").join(star.cohorts(), "customer_sk")
-    return (joined.groupBy("month_sk", "generation_cohort")
+    monthly = star.fact.groupBy("customer_sk", month_sk().alias("month_sk")).agg(F.sum("price").alias("price"))
+    return (monthly.join(star.cohorts(), "customer_sk").groupBy("month_sk", "generation_cohort")
             .agg(F.approx_count_distinct("customer_sk", rsd).cast("long").alias("active_customers_est"),
                  money(F.sum("price")).alias("revenue"))
             .select(month_date().alias("sales_month"), "generation_cohort", "active_customers_est", "revenue")
@@ -55,11 +55,10 @@ def approx_median_age_dim_customer(batch: DataFrame, shoppers: DataFrame,
 
 def approx_product_type_ranking(star: Star, k: int = 3) -> DataFrame:
     """Per cohort, the ``k`` product types with the highest estimated revenue."""
-    per_pair = star.fact.groupBy("customer_sk", "article_sk").agg(F.sum(F.col("price").cast("double")).alias("rev"))
-    per_cohort_article = (per_pair.join(star.cohorts(), "customer_sk")
-                          .groupBy("generation_cohort", "article_sk").agg(F.sum("rev").alias("rev")))
     types = star.dim_article.select("article_sk", upper_trimmed("product_type_name").alias("product_type"))
-    est = (per_cohort_article.join(types, "article_sk").groupBy("generation_cohort", "product_type")
+    per_customer = (star.fact.join(types, "article_sk").groupBy("customer_sk", "product_type")
+                    .agg(F.sum(F.col("price").cast("double")).alias("rev")))
+    est = (per_customer.join(star.cohorts(), "customer_sk").groupBy("generation_cohort", "product_type")
            .agg(F.sum("rev").alias("revenue_est")))
     w = Window.partitionBy("generation_cohort").orderBy(F.desc("revenue_est"), F.asc_nulls_last("product_type"))
     return (est.withColumn("rank_est", F.row_number().over(w).cast("int")).where(F.col("rank_est") <= k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.text import main_tone
 from retailstar.plans import reports
-from retailstar.plans.star import Star, money, month_date, month_sk
+from retailstar.plans.star import Star, cohort_totals, money, month_date, month_sk
 from retailstar.schemas import MONEY_AVG_TYPE, MONEY_SUM_TYPE
 
 # The dashboard's default slice: March 2019 to February 2020, the two youngest cohorts.
@@ -48,13 +48,8 @@ def tone_breakdown(star: Star) -> DataFrame:
 
 def tone_breakdown_by_cohort(star: Star) -> DataFrame:
     """Revenue, sales and revenue share per (cohort, main tone), non-null cohorts."""
-    per_pair = star.fact.groupBy("customer_sk", "article_sk").agg(F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"))
-    per_cohort_article = (per_pair.join(star.cohorts(), "customer_sk")
-                          .groupBy("generation_cohort", "article_sk")
-                          .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
-    grouped = (per_cohort_article.join(_tones(star), "article_sk")
-               .groupBy("generation_cohort", "main_tone")
-               .agg(money(F.sum("rev")).alias("revenue"), F.sum("n").cast("long").alias("sales_count")))
+    grouped = cohort_totals(star, _tones(star), "main_tone").select(
+        "generation_cohort", "main_tone", money("rev").alias("revenue"), F.col("n").cast("long").alias("sales_count"))
     cohort_total = F.sum("revenue").over(Window.partitionBy("generation_cohort"))
     return (grouped.withColumn("revenue_share", F.col("revenue").cast("double") / money(cohort_total).cast("double"))
             .orderBy("generation_cohort", F.desc("revenue"), F.asc_nulls_last("main_tone")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.money import growth_pct
 from retailstar.functions.text import clean_department, main_tone, title_case, trim_spaces, upper_trimmed
-from retailstar.plans.star import Star, money, month_date, month_sk
+from retailstar.plans.star import Star, cohort_totals, money, month_date, month_sk
 from retailstar.schemas import MONEY_AVG_TYPE
 
 
@@ -79,19 +79,10 @@ def catalogue_cleanup(dim_article: DataFrame, limit: int | None = None) -> DataF
 
 
 def _cohort_type_totals(star: Star) -> DataFrame:
-    """Revenue and lines per (cohort, upper-cased trimmed product type), non-null cohorts.
-
-    Rolled up per (customer, article), then per (cohort, article), before each join.
-    """
-    per_pair = star.fact.groupBy("customer_sk", "article_sk").agg(
-        F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"))
-    per_cohort_article = (per_pair.join(star.cohorts(), "customer_sk")
-                          .groupBy("generation_cohort", "article_sk")
-                          .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
+    """Revenue and lines per (cohort, upper-cased trimmed product type), non-null cohorts."""
     types = star.dim_article.select("article_sk", upper_trimmed("product_type_name").alias("product_type"))
-    return (per_cohort_article.join(types, "article_sk")
-            .groupBy("generation_cohort", "product_type")
-            .agg(money(F.sum("rev")).alias("revenue"), F.sum("n").cast("long").alias("sales_count")))
+    return cohort_totals(star, types, "product_type").select(
+        "generation_cohort", "product_type", money("rev").alias("revenue"), F.col("n").cast("long").alias("sales_count"))
 
 
 def top_products_by_cohort(star: Star, k: int = 3) -> DataFrame:
@@ -194,10 +185,9 @@ def customer_purchase_summary(star: Star, online_channel: int = 2) -> DataFrame:
 def season_revenue_by_cohort(star: Star) -> DataFrame:
     """Revenue, buyers and lines per (year, season, cohort) using the date dimension's
     season; January and December of one year share that year's winter row."""
-    per_day = star.fact.groupBy("customer_sk", "date_sk").agg(F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"))
     seasons = star.dim_date.select("date_sk", "year", "season")
-    per_season = (per_day.join(seasons, "date_sk").groupBy("customer_sk", "year", "season")
-                  .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
+    per_season = (star.fact.select("date_sk", "customer_sk", "price").join(seasons, "date_sk").groupBy("customer_sk", "year", "season")
+                  .agg(F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n")))
     return (per_season.join(star.cohorts(), "customer_sk")
             .groupBy("year", "season", "generation_cohort")
             .agg(money(F.sum("rev")).alias("revenue"), F.count(F.lit(1)).cast("long").alias("active_customers"),
@@ -301,13 +291,8 @@ def group_revenue_by_cohort_channel(star: Star) -> DataFrame:
     """Revenue, volume and revenue share per (cohort, sales channel, normalised product
     group): which garment groups carry each generation's spending in store and online.
     Non-null cohorts; a null group is its own row."""
-    per = star.fact.groupBy("customer_sk", "article_sk", "channel_sk").agg(
-        F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"))
-    per_cohort = (per.join(star.cohorts(), "customer_sk")
-                  .groupBy("generation_cohort", "article_sk", "channel_sk")
-                  .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
     groups = star.dim_article.select("article_sk", upper_trimmed("product_group_name").alias("product_group"))
-    grouped = (per_cohort.join(groups, "article_sk")
+    grouped = (cohort_totals(star, groups, "product_group", "channel_sk")
                .join(star.dim_channel.select("channel_sk", "sales_channel_id"), "channel_sk")
                .groupBy("generation_cohort", "sales_channel_id", "product_group")
                .agg(money(F.sum("rev")).alias("revenue"), F.sum("n").cast("long").alias("sales_count")))

@@ -70,6 +70,16 @@ def money(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(MONEY_SUM_TYPE)
 
 
+def cohort_totals(star: Star, labels: DataFrame, *groups: str) -> DataFrame:
+    """``rev`` and ``n`` (lines) per non-null cohort and ``groups``, which may name columns of
+    the facts and of ``labels`` (one row per ``article_sk``).  Articles are looked up first:
+    a customer buys far fewer labels than articles, so fewer rows meet the customers."""
+    per_customer = (star.fact.join(labels, "article_sk").groupBy("customer_sk", *groups)
+                    .agg(F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n")))
+    return (per_customer.join(star.cohorts(), "customer_sk").groupBy("generation_cohort", *groups)
+            .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")))
+
+
 def facts_with_natural_keys(star: Star, with_sale_id: bool = True) -> DataFrame:
     """Stored facts with natural keys instead of surrogate keys."""
     f = star.fact

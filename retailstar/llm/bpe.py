@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from retailstar.llm.tables import map_texts
+
 # The split pattern that belongs to the rank files: contractions, letters, digits, other
 # signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -145,4 +147,4 @@ def _map_texts(docs: DataFrame, rank_file: str, columns: str, result) -> DataFra
                 rows.append((doc_id, *result(ids, codec.decode(ids))))
             yield pd.DataFrame(rows, columns=schema.names)
 
-    return docs.select("doc_id", "text").mapInPandas(encode, schema)
+    return map_texts(docs.select("doc_id", "text"), encode, schema)

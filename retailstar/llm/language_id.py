@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.llm.features import labelled_sample, sigmoid
+from retailstar.llm.tables import map_texts
 
 FEATURES = 4096
 CHUNK = 1 << 20
@@ -98,7 +99,7 @@ def train_language_model(docs: DataFrame, max_rows: int = 4000) -> LanguageModel
         for batch in batches:
             yield pd.DataFrame({"lang": batch["lang"], "counts": [trigram_counts(t).astype("float32").tobytes() for t in batch["text"]]})
 
-    rows = sample.select("text", "lang").mapInPandas(count, "lang string, counts binary").toPandas()
+    rows = map_texts(sample.select("text", "lang"), count, "lang string, counts binary").toPandas()
     if rows.empty:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((0, 0)), np.zeros(0))
     return LanguageModel.fit(np.stack([np.frombuffer(c, "float32") for c in rows["counts"]]), rows["lang"].tolist())
@@ -117,4 +118,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                 "score": [f[1] for f in found], "ambiguous": [f[2] for f in found]})
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("lang_pred string, score double, ambiguous boolean")])
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+    return map_texts(docs.select("doc_id", "text"), predict, schema)

@@ -13,7 +13,7 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
 3. Groups that meet form clusters.  Members of a cluster are expanded and verified on whole
    sets, walking from each text to those not reached yet, so that a cluster yields as many
    links as it has texts and never all its pairs.  Clusters larger than a block are
-   verified in pairs of blocks.
+   verified in pairs of blocks, which bounds a task by its number of shingles.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ from pyspark.sql import types as T
 
 from retailstar.llm.graph import components
 from retailstar.llm.shingles import shingle_set
-from retailstar.llm.tables import stored
+from retailstar.llm.tables import map_texts, stored
 from retailstar.operators.joins import small_side
 
 PERCENT = 80
-BLOCK = 4000
+# Shingles that a task holds of one cluster, or of each of two blocks of a larger one.
+BLOCK = 2_000_000
 
 
 def prefix_size(n: int) -> int:
@@ -67,11 +68,12 @@ class Index:
 
     def __init__(self, sets: list[np.ndarray], members: np.ndarray):
         self.members = members
-        owners = np.repeat(np.arange(len(members)), [len(sets[m]) for m in members])
+        owners = np.repeat(np.arange(len(members), dtype=np.int32), [len(sets[m]) for m in members])
         values = np.concatenate([sets[m] for m in members])
         order = np.argsort(values, kind="stable")
-        self.owners = owners[order]
-        self.values, self.starts, self.counts = np.unique(values[order], return_index=True, return_counts=True)
+        self.owners, values = owners[order], values[order]
+        self.starts = np.flatnonzero(np.diff(values, prepend=values[0] - 1))
+        self.values, self.counts = values[self.starts], np.diff(self.starts, append=len(values))
 
     def overlaps(self, one: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.values, one), len(self.values) - 1)
@@ -131,12 +133,12 @@ def near_duplicate_links(docs: DataFrame, features: DataFrame) -> DataFrame:
     them to connect all that is connected."""
     leads = features.where("n_shingles > 0").groupBy("group_key").agg(F.min("doc_id").alias("lead"))
     clusters = candidate_clusters(leads.join(features.select(F.col("doc_id").alias("lead"), "needed", "prefix"), "lead"))
-    texts = (features.where("n_shingles > 0").groupBy("set_key", "group_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = (features.where("n_shingles > 0").groupBy("set_key", "group_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight"))
              .join(leads, "group_key").join(clusters.withColumnRenamed("node", "lead"), "lead", "left")
-             .select("doc_id", F.coalesce("root", "lead").alias("cluster")))
-    sizes = texts.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
+             .select("doc_id", "weight", F.coalesce("root", "lead").alias("cluster")))
+    sizes = texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("weight").alias("size")).where("texts > 1")
     members = stored(texts.join(sizes, "cluster"), "near-members")
-    tasks = max(1, members.count() // (BLOCK // 2))
+    tasks = max(1, (members.agg(F.sum("weight")).first()[0] or 0) // (BLOCK // 2))
     blocks = F.ceil(F.col("size") / BLOCK)
     mine = F.pmod(F.xxhash64("doc_id"), blocks)
     members = members.select("doc_id", F.explode(F.when(
@@ -150,8 +152,8 @@ def near_duplicate_links(docs: DataFrame, features: DataFrame) -> DataFrame:
             yield batch[["part"]].assign(doc_id=batch["doc_id"], shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
     schema = T.StructType([T.StructField("part", members.schema["part"].dataType)]).add("doc_id", "long").add("shingles", "binary")
-    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("part", "doc_id", "text")
-            .mapInPandas(sets, schema).groupBy("part").applyInPandas(verify, "a long, b long"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("part", "doc_id", "text")
+    return map_texts(texts, sets, schema).groupBy("part").applyInPandas(verify, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     the document's own included) of every document.  A null text counts as empty; a text
     without words has no shingles and links with nothing.  Ids must be unique."""
     schema = "doc_id long, n_shingles long, set_key binary, group_key binary, needed int, prefix array<long>"
-    features = stored(docs.select("doc_id", "text").mapInPandas(describe, schema), "near-features")
+    features = stored(map_texts(docs.select("doc_id", "text"), describe, schema), "near-features")
     roots = components(near_duplicate_links(docs, features))
     firsts = features.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")).join(roots, "node", "left")
     return (features.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))

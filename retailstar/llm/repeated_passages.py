@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.shingles import run_hashes, word_hashes
-from retailstar.llm.tables import stored
+from retailstar.llm.tables import map_texts, stored
 
 PASSAGE = 50
 RUN = 20
@@ -84,12 +84,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Words are runs without white space, A to Z lower-cased.  A null text counts as empty; one
     with fewer than 50 words has no repeats.  Ids must be unique.
     """
-    retained = stored(docs.select("doc_id", "text").mapInPandas(suffixes, "doc_id long, n_words long, runs array<long>"), "suffixes")
+    retained = stored(map_texts(docs.select("doc_id", "text"), suffixes, "doc_id long, n_words long, runs array<long>"), "suffixes")
     runs = retained.select("doc_id", F.explode("runs").alias("run"))
     again = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     shared = runs.join(again, "run").groupBy("doc_id").agg(F.collect_set("run").alias("shared"))
-    found = stored(docs.select("doc_id", "text").join(shared, "doc_id")
-                   .mapInPandas(windows, "doc_id long, starts array<long>, windows array<long>"), "passage-windows")
+    found = stored(map_texts(docs.select("doc_id", "text").join(shared, "doc_id"), windows,
+                             "doc_id long, starts array<long>, windows array<long>"), "passage-windows")
     places = (found.select("doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
               .select("doc_id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")))
     groups = (places.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))

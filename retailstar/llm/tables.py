@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.session import fresh_dir, table_path
 
+# Bytes of text that a Python worker gets at a time.
+BATCH_BYTES = 4 << 20
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -21,6 +27,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def map_texts(docs: DataFrame, work: Callable, schema: T.StructType | str) -> DataFrame:
+    """``docs.mapInPandas`` in batches of about ``BATCH_BYTES``, so that a worker's memory does
+    not depend on how long the texts are.  The bound is a setting of the session and stays."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.mapInPandas(work, schema)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(f"`{name}`"), F.lit(""))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.llm.features import labelled_sample, sigmoid
+from retailstar.llm.tables import map_texts
 
 FEATURES = 1 << 17
 STEMS = (4, 5, 6)
@@ -106,7 +107,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, grade: str = "toxic
             ids = [np.array([f for w in sorted(distinct_words(t)) for f in word_features(w)], "int32").tobytes() for t in batch["text"]]
             yield pd.DataFrame({"grade": batch["grade"], "ids": ids})
 
-    rows = sample.select("text", "grade").mapInPandas(featurise, "grade int, ids binary").toPandas()
+    rows = map_texts(sample.select("text", "grade"), featurise, "grade int, ids binary").toPandas()
     if rows.empty:
         return ToxicityModel(np.zeros(FEATURES), np.zeros(0), [])
     weights = rows["grade"].map(counts) / rows.groupby("grade")["grade"].transform("size")
@@ -127,5 +128,5 @@ def grade_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = 0
                                 "severity": pd.array([f[1] for f in found], "Float64")})
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("grade int, severity double")])
-    return (docs.select("doc_id", "text").mapInPandas(judge, schema)
+    return (map_texts(docs.select("doc_id", "text"), judge, schema)
             .withColumn("rejected", F.coalesce(F.col("severity") >= reject_from, F.lit(False))))

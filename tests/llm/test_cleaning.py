@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar.llm import near_duplicates
 from retailstar.llm.decontamination import contamination, remove_contaminated
 from retailstar.llm.exact_dedup import ContentStore, deduplicate_stream
 from retailstar.llm.graph import components
@@ -49,7 +50,9 @@ def words(text):
     return (text or "").encode().lower().split()
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300])  # the small one splits clusters
+def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in map(words, texts)]
     root = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):

@@ -1,12 +1,13 @@
 """Dashboard datasets: headline figures, colour-tone treemap, and the slicer grain.
 
-The dashboard's date and cohort slicers are ``Star.sliced``: facts outside the slice are
-removed before any aggregation, so running totals and growth restart at the slice.
+Facts outside the dashboard's date and cohort slicers never reach a total, so running totals
+and growth restart at the slice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,21 @@ DEFAULT_SLICE = {
 }
 
 
+def _kpis(per_customer: DataFrame) -> DataFrame:
+    lines = F.sum("n").cast("decimal(20,0)")
+    return per_customer.agg(
+        F.sum("rev").cast(MONEY_SUM_TYPE).alias("total_revenue"),
+        F.count("customer_sk").cast("long").alias("active_customers"),
+        (F.sum("rev").cast(MONEY_SUM_TYPE) / lines).cast(MONEY_AVG_TYPE).alias("avg_ticket"))
+
+
+def _per_customer(star: Star) -> DataFrame:
+    return star.fact.groupBy("customer_sk").agg(F.sum("price").alias("rev"), F.count("price").alias("n"))
+
+
 def kpi_summary(star: Star) -> DataFrame:
     """One row: total revenue, distinct active customers and the mean price per line."""
-    return star.fact.agg(
-        F.sum("price").cast(MONEY_SUM_TYPE).alias("total_revenue"),
-        F.count_distinct("customer_sk").cast("long").alias("active_customers"),
-        F.avg("price").cast(MONEY_AVG_TYPE).alias("avg_ticket"))
+    return _kpis(_per_customer(star))
 
 
 def _tones(star: Star) -> DataFrame:
@@ -71,7 +81,10 @@ def kpis_by_month_and_cohort(star: Star) -> DataFrame:
 
 
 def _slice(star: Star, date_from, date_to, cohorts) -> Star:
-    return star.sliced(date_from, date_to, cohorts)
+    """The slice for reports that join the customer dimension to facts rolled up by customer:
+    the cohorts are cut in the dimension, so no single line is joined for them."""
+    sliced = star.sliced(date_from, date_to)
+    return replace(sliced, dim_customer=star.members(cohorts)) if cohorts else sliced
 
 
 def sliced_monthly_growth(star: Star, date_from=DEFAULT_SLICE["date_from"], date_to=DEFAULT_SLICE["date_to"],
@@ -86,7 +99,11 @@ def sliced_ytd_revenue(star: Star, date_from=DEFAULT_SLICE["date_from"], date_to
 
 def sliced_kpis(star: Star, date_from=DEFAULT_SLICE["date_from"], date_to=DEFAULT_SLICE["date_to"],
                 cohorts=DEFAULT_SLICE["cohorts"]) -> DataFrame:
-    return kpi_summary(_slice(star, date_from, date_to, cohorts))
+    per_customer = _per_customer(star.sliced(date_from, date_to))
+    if cohorts:
+        # An inner join on the unique key: Spark would move a semi join below the roll-up.
+        per_customer = per_customer.join(star.members(cohorts).select("customer_sk"), "customer_sk")
+    return _kpis(per_customer)
 
 
 def sliced_top_products(star: Star, date_from=DEFAULT_SLICE["date_from"], date_to=DEFAULT_SLICE["date_to"],

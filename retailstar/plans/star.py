@@ -41,10 +41,13 @@ class Star:
         if date_to is not None:
             fact = fact.where(F.col("date_sk") <= _key(date_to))
         if cohorts:
-            members = self.dim_customer.where(F.col("generation_cohort").isin(list(cohorts))).select("customer_sk")
-            fact = fact.join(members, "customer_sk", "left_semi")
+            fact = fact.join(self.members(cohorts), "customer_sk", "left_semi")
         return replace(self, fact=fact)
 
+    def members(self, cohorts: tuple[str, ...] | list[str]) -> DataFrame:
+        """Customers of the given cohorts."""
+        return self.dim_customer.where(F.col("generation_cohort").isin(list(cohorts)))
+
     def cohorts(self, keep_null: bool = False) -> DataFrame:
         c = self.dim_customer.select("customer_sk", "generation_cohort")
         return c if keep_null else c.where(F.col("generation_cohort").isNotNull())

@@ -33,3 +33,18 @@ def test_report_reads_only_needed_columns(spark):
     star = jobs.standard_star(spark, data_dir("sf0.001"))
     plan = plan_of(reports.monthly_growth(star))
     assert "ReadSchema: struct<customer_sk:bigint,price:decimal(10,6)>" in plan
+
+
+def test_cohort_slices_join_customers_after_the_roll_up(spark):
+    star = jobs.standard_star(spark, data_dir("sf0.001"))
+    for report in (dashboard.sliced_kpis, dashboard.sliced_monthly_growth, dashboard.sliced_ytd_revenue, dashboard.sliced_top_products):
+        plan = report(star)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+        facts = next(i for i, line in enumerate(plan) if "Relation" in line and "date_sk" in line and "price" in line)
+        above, level = [], depth(plan[facts])
+        for line in reversed(plan[:facts]):
+            if depth(line) < level:
+                above.append(line)
+                level = depth(line)
+        first_sum = next(i for i, line in enumerate(above) if "Aggregate" in line)
+        assert not any("Join" in line and "customer_sk" in line for line in above[:first_sum])

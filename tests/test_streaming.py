@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from retailstar.plans.load import load_batch
+from retailstar.plans.publish import read_dataset
 from retailstar.plans.star import Star, facts_with_natural_keys
 from retailstar.plans.warehouse import Warehouse
 from retailstar.streaming import landing, purchases
@@ -56,16 +57,16 @@ def test_running_aggregates_match_batch_results(spark):
     landing_dir = tempfile.mkdtemp(prefix="landing-")
     for i in range(3):
         land(spark, landing_dir, i)
-    target_rev, target_active = tempfile.mkdtemp(prefix="rev-"), tempfile.mkdtemp(prefix="act-")
+    root = tempfile.mkdtemp(prefix="totals-")
     stream = purchase_stream(spark, landing_dir + "/*", max_files_per_trigger=1)
-    purchases.run_to_table(purchases.daily_channel_revenue(stream), target_rev + "/t", tempfile.mkdtemp())
-    purchases.run_to_table(purchases.monthly_active_customers(stream), target_active + "/t", tempfile.mkdtemp())
+    purchases.run_to_dataset(purchases.daily_channel_revenue(stream), root, "revenue", tempfile.mkdtemp())
+    purchases.run_to_dataset(purchases.monthly_active_customers(stream), root, "active", tempfile.mkdtemp())
     static = fixtures.purchases(spark, [r for b in BATCHES for r in b])
     expected_rev = sorted(tuple(r) for r in purchases.daily_channel_revenue(static).collect())
-    got_rev = sorted(tuple(r) for r in spark.read.parquet(target_rev + "/t").collect())
+    got_rev = sorted(tuple(r) for r in read_dataset(spark, root, "revenue").collect())
     assert got_rev == expected_rev
     expected_active = sorted(tuple(r) for r in purchases.monthly_active_customers(static).collect())
-    got_active = sorted(tuple(r) for r in spark.read.parquet(target_active + "/t").collect())
+    got_active = sorted(tuple(r) for r in read_dataset(spark, root, "active").collect())
     assert got_active == expected_active
     jan = [r for r in got_rev if r[0] == D(2019, 1, 15)]
     assert jan and sum(r[3] for r in jan) == 4  # the line without a customer counts here

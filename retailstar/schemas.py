@@ -175,3 +175,20 @@ PRICE_TYPE = T.DecimalType(10, 6)
 MONEY_SUM_TYPE = T.DecimalType(20, 6)
 MONEY_AVG_TYPE = T.DecimalType(14, 10)
 GROWTH_TYPE = T.DecimalType(12, 2)
+
+# Columns of the published report and dashboard datasets, on which their readers rely.
+DATASETS = {
+    "monthly_growth": "sales_month date, generation_cohort string, active_customers bigint, revenue decimal(20,6), "
+                      "previous_revenue decimal(20,6), growth_pct decimal(12,2)",
+    "product_performance": "product_group string, product_type string, avg_price decimal(14,10), "
+                           "revenue decimal(20,6), sales_count bigint",
+    "catalogue_cleanup": "article_id_nk string, colour_group_name string, department_name string, main_tone string, "
+                         "clean_department string",
+    "top_products_by_cohort": "generation_cohort string, product_type string, revenue decimal(20,6), revenue_rank int",
+    "ytd_revenue_by_channel": "year int, month int, generation_cohort string, sales_channel_id int, "
+                              "revenue decimal(20,6), ytd_revenue decimal(20,6)",
+    "kpi_summary": "total_revenue decimal(20,6), active_customers bigint, avg_ticket decimal(14,10)",
+    "tone_breakdown": "main_tone string, revenue decimal(20,6), sales_count bigint",
+    "kpis_by_month_and_cohort": "sales_month date, generation_cohort string, revenue decimal(20,6), "
+                                "active_customers bigint, sales_count bigint, avg_ticket decimal(14,10)",
+}

@@ -9,6 +9,9 @@ the gradient is not.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from copy import copy
+
 import numpy as np
 
 WIDTH = 64
@@ -119,28 +122,39 @@ class GatedModel:
                 states, read = [], []
         return total
 
-    def fit(self, texts: list[np.ndarray], lanes: int = 128, length: int = 24, passes: int = 3, rate: float = 0.01) -> GatedModel:
-        """Adam over windows of ``length`` words in ``lanes`` parallel streams of texts."""
-        stream = np.concatenate([np.concatenate([[START], t]) for t in texts]) if texts else np.zeros(0, int)
-        width = len(stream) // lanes
-        if width < 2:
-            return self
-        stream = stream[:width * lanes].reshape(lanes, width)
+    def fit(self, batches: Iterable[list[np.ndarray]], rate: float = 0.01, length: int = 24) -> int:
+        """Adam over windows of ``length`` words.  Each batch of texts is laid out in parallel
+        lanes, in which every word is predicted once.  Returns the number of words."""
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        total = passes * len(range(0, width - 1, length))
-        done = 0
-        for _ in range(passes):
+        done = read = 0
+        for texts in batches:
+            stream = np.concatenate([np.concatenate([[START], t]) for t in texts])
+            read += len(stream) - len(texts)
+            lanes = min(max(128, len(stream) // 4096), 512, len(stream) // length + 1)
+            width = -(-len(stream) // lanes)
+            stream = np.append(stream, np.full(width * lanes + 1 - len(stream), START))
+            # A lane ends with the first word of the next one, which only this lane predicts.
+            rows = np.column_stack([stream[:-1].reshape(lanes, width), stream[width::width]])
             state = np.zeros((lanes, STATE), np.float32)
-            for at in range(0, width - 1, length):
-                block = stream[:, at:at + length + 1]
-                grads, state = self._window(state, block)
+            for at in range(0, width, length):
+                grads, state = self._window(state, rows[:, at:at + length + 1])
                 done += 1
-                now = rate * (1 - done / (total + 1))
                 for k, g in grads.items():
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] += now * (first[k] / (1 - 0.9 ** done)) / (np.sqrt(second[k] / (1 - 0.99 ** done)) + 1e-5)
-        return self
+                    self.p[k] += rate / (1 - 0.9 ** done) * first[k] / (np.sqrt(second[k] / (1 - 0.99 ** done)) + 1e-5)
+        return read
+
+    def weights(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def with_weights(self, row: np.ndarray) -> GatedModel:
+        """A copy of the model with the parameters in ``row``."""
+        other = copy(self)
+        parts = np.split(row.astype(np.float32), np.cumsum([v.size for v in self.p.values()])[:-1])
+        other.p = {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts)}
+        return other
 
     def _window(self, state: np.ndarray, block: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of the mean log probability over one window, and the state after it."""
@@ -166,5 +180,8 @@ class GatedModel:
             d_own[:, 2 * STATE:] *= reset
             grads["recurrent"] += before.T @ d_own
             ahead = (d * keep + d_own @ self.p["recurrent"].T) * (words != START)[:, None]
-        np.add.at(grads["inputs"], np.concatenate([w for w, _ in inputs]), np.concatenate([d for _, d in inputs]))
+        words = np.concatenate([w for w, _ in inputs])
+        order = np.argsort(words, kind="stable")
+        starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+        grads["inputs"][words[order][starts]] = np.add.reduceat(np.concatenate([d for _, d in inputs])[order], starts)
         return {k: g / max(1, real.sum()) for k, g in grads.items()}, state

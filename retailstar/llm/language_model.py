@@ -1,7 +1,8 @@
 """Score documents with a recurrent language model learned from the same corpus.
 
-Word counts come from every training text.  The network's vocabulary is the most frequent
-words; its weights are fitted on a bounded number of texts, starting from the counts.  Words
+Word counts and the network's weights both come from every training text.  The network's
+vocabulary is the most frequent words, and its fit starts from their counts.  Tasks fit the
+same weights on different texts, and the weights are averaged at the end of each round.  Words
 outside the vocabulary share one class of the network, each with its part of the class's
 count, so the probabilities of all words, unseen ones together counted as one, add up to 1.
 
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.gated_model import OTHER, VOCABULARY, GatedModel
 from retailstar.llm.shingles import hashes, word_hashes
-from retailstar.llm.tables import stored
+from retailstar.llm.tables import map_texts, stored
 
 FREQUENT_WORDS = 250_000
+ROUNDS = 6
+# Below so many training tokens each text is read in three rounds, otherwise in one.
+FEW_TOKENS = 4_000_000
+TASK_TOKENS = 250_000  # a task fits at least so many in a round
 END = np.array([hashes[b"\n"]], np.uint64)  # no word holds a line end
 
 
@@ -31,14 +36,25 @@ def tokens(text: str | None) -> np.ndarray:
     return np.concatenate([word_hashes(text), END]).view(np.int64)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(``word``, ``n``): how often each word, by its hash, occurs in all of ``docs``."""
+def hashed_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    """``doc_id``, ``held_out``, the packed ``tokens`` of the text and a ``row`` number, which is
+    unique where ids are not."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.drop(columns="text").assign(tokens=[tokens(t).tobytes() for t in batch["text"]])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
+    return stored(map_texts(rows, pack, "row long, doc_id long, held_out boolean, tokens binary"), "tokens")
+
+
+def word_counts(hashed: DataFrame) -> DataFrame:
+    """(``word``, ``n``): how often each word, by its hash, occurs in all of ``hashed``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.unique(np.concatenate([tokens(t) for t in batch["text"]]), return_counts=True)
+            found = np.unique(np.frombuffer(b"".join(batch["tokens"]), np.int64), return_counts=True)
             yield pd.DataFrame({"word": found[0], "n": found[1]})
 
-    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(hashed.select("tokens"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent(counts: DataFrame, most: int = FREQUENT_WORDS) -> pd.DataFrame:
@@ -76,60 +92,84 @@ class Scorer:
         known = self.words[at] == found
         return np.where(known, self.places[at], OTHER), np.where(known, self.counts[at], 0)
 
-    def judge(self, texts: pd.Series) -> pd.DataFrame:
-        ids, rows = [], []
+    def number(self, texts: pd.Series) -> pd.DataFrame:
+        """Each text as packed network words (``ids``), with what the counts say about it."""
+        rows = []
         for text in texts:
-            found = tokens(text)
+            found = np.frombuffer(text, np.int64)
             places, counts = self.look_up(found)
             base = np.log10(counts[counts > 0] + 0.5)
             outside = np.log10(counts[(places == OTHER) & (counts > 0)] + 0.5).sum() - (places == OTHER).sum() * math.log10(self.rest)
-            rows.append((len(found), len(base), base.sum(), outside, found[counts == 0]))
-            ids.append(places)
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "outside", "rare"])
-        return out.assign(inside=self.network.score(ids) / math.log(10) if ids else [])
+            rows.append((len(found), len(base), base.sum(), outside, found[counts == 0], places.astype("int16").tobytes()))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "outside", "rare", "ids"], index=texts.index)
 
 
-def train_scorer(docs: DataFrame, counts: DataFrame, max_texts: int = 1500) -> Scorer:
-    """Counts from all of ``docs``; network weights from ``max_texts`` of them, chosen by a
-    hash of the id.  Only word numbers come to the driver."""
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scorer = Scorer(frequent(counts), *sums)
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)  # FREQUENT_WORDS counts and the network
+def unpack(ids: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(i, "int16").astype(int) for i in ids]
 
-    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"ids": [shared.value.look_up(tokens(t))[0].astype("int16").tobytes() for t in batch["text"]]})
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text")
-            .mapInPandas(numbers, "ids binary").toPandas())
-    scorer.network.fit([np.frombuffer(i, "int16").astype(int) for i in rows["ids"]])
-    return scorer
+def fit_network(network: GatedModel, numbered: DataFrame, total: int) -> GatedModel:
+    """``network`` fitted on all texts of ``numbered`` (``row``, ``ids``), ``total`` tokens.  Each
+    round reads its share of the texts; the driver gets sums of weights, never texts."""
+    readings = 3 if total < FEW_TOKENS else 1
+    tasks = max(1, total * readings // (ROUNDS * TASK_TOKENS))
+    for number in range(ROUNDS):
+        shared = numbered.sparkSession.sparkContext.broadcast(network)
+        rate = 0.01 * (1 - number / ROUNDS)
+
+        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own = shared.value.with_weights(shared.value.weights())
+            read = own.fit((unpack(b["ids"]) for b in batches if len(b)), rate)
+            if read:
+                yield pd.DataFrame({"read": [read], "weights": [own.weights().tobytes()]})
+
+        texts = numbered.where((F.col("row") + number) % ROUNDS < readings).select("ids").coalesce(tasks)
+        read, weights = (map_texts(texts, fit, "read long, weights binary").rdd
+                         .map(lambda r: (r["read"], np.frombuffer(r["weights"], np.float32) * np.float32(r["read"])))
+                         .treeAggregate((0, np.float32(0)), add_pairs, add_pairs))
+        if read:
+            network = network.with_weights(weights / read)
+    return network
+
+
+def add_pairs(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1]
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text, learning from the rows where ``held_out`` is false.
 
-    Per document: ``n_tokens`` (words and one end), ``n_known`` (those met in training),
-    ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts) and
-    ``score`` (under the network).  A null text counts as empty.  Ids must be unique.
+    One row per row of ``docs``: ``n_tokens`` (words and one end), ``n_known`` (those met in
+    training), ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts)
+    and ``score`` (under the network).  A null text counts as empty.  Ids may repeat or be null.
     """
-    training = docs.where(~held_out)
-    counts = stored(word_counts(training), "word-counts")
-    scorer = train_scorer(training, counts)
-    total, every = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]), math.log10(scorer.all)
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    hashed = hashed_texts(docs, held_out)
+    counts = stored(word_counts(hashed.where("not held_out")), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scorer = Scorer(frequent(counts), total, distinct)
+    every = math.log10(scorer.all)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(scorer)  # FREQUENT_WORDS counts
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.drop(columns="tokens").join(shared.value.number(batch["tokens"]))
+
+    numbered = stored(map_texts(hashed, number, "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, "
+                                "base double, outside double, rare array<long>, ids binary"), "word-numbers")
+    network = context.broadcast(fit_network(scorer.network, numbered.where("not held_out"), total))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield shared.value.judge(batch["text"]).assign(doc_id=batch["doc_id"])
+            if len(batch):
+                yield batch.drop(columns="ids").assign(inside=network.value.score(unpack(batch["ids"])) / math.log(10))
 
-    judged = stored(docs.select("doc_id", "text").mapInPandas(
-        judge, "doc_id long, n_tokens long, n_frequent long, base double, outside double, inside double, rare array<long>"), "scores")
-    rare = (judged.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("doc_id").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("extra")))
+    judged = map_texts(numbered.drop("rare", "held_out"), judge, "row long, doc_id long, n_tokens long, n_frequent long, "
+                       "base double, outside double, inside double")
+    rare = (numbered.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("extra")))
     extra = F.coalesce("extra", F.lit(0.0))
-    return judged.drop("rare").join(rare, "doc_id", "left").select(
+    return judged.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + extra - F.col("n_tokens") * every).alias("base_score"),
         (F.col("inside") + F.col("outside") + extra).alias("score"))

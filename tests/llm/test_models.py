@@ -60,6 +60,25 @@ def test_scores_and_counts_of_whole_texts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_network_learns_from_every_text(spark):
+    """A phrase that only the texts with the last hashes of their ids hold is learned too."""
+    ids = [r.id for r in spark.range(2400).orderBy(F.xxhash64("id"), "id").collect()]
+    phrase = "one two three four five six seven eight nine ten"
+    rows = [(i, prose("aa", 20) if n < 1600 else phrase) for n, i in enumerate(ids)] + [(9000, phrase)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_documents(docs, F.col("doc_id") == 9000).where("doc_id = 9000").first()
+    assert found.score > 0.5 * found.base_score
+
+
+def test_every_word_is_predicted_once(monkeypatch):
+    seen = []
+    window = GatedModel._window
+    monkeypatch.setattr(GatedModel, "_window", lambda self, state, block: seen.extend(block[:, 1:].ravel()) or window(self, state, block))
+    texts = [np.arange(n) for n in (1, 7, 4000, 30, 2)]
+    assert GatedModel(np.ones(4096), 1.0).fit([texts, texts[:1]]) == 4041
+    assert Counter(w for w in seen if w != START) == Counter(np.concatenate([*texts, texts[0]]).tolist())
+
+
 def test_languages_of_held_out_texts(spark):
     rows = [(i, prose(lang, rng.randint(5, 80)), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 60)]
     rows += [(900, None, "aa"), (901, "12 34 !", "bb"), (902, prose("aa", 20000), None), (903, prose("cc", 9), None)]

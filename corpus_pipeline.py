@@ -1,19 +1,20 @@
 """A corpus cleaned and encoded for training, stage by stage.
 
 Each stage takes the session, the documents left by the stage before it and the folder of
-the source tables, and works on all of those documents.  ``run`` writes every stage's result
+the source tables, and works on all of those documents.  Ids may repeat or be null: the first
+stage numbers the rows, and stages drop rows by that number.  ``run`` writes every stage's result
 to the shared folder, so a failure never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.bpe import encode_documents
-from retailstar.llm.decontamination import remove_contaminated
+from retailstar.llm.decontamination import find_hits
 from retailstar.llm.exact_dedup import ContentStore
-from retailstar.llm.near_duplicates import keep_one_of_each
+from retailstar.llm.near_duplicates import near_duplicate_components
 from retailstar.llm.queries import rank_file
 from retailstar.llm.tables import corpus_table, stored
 from retailstar.llm.toxicity import grade_toxicity, train_toxicity_model
@@ -21,32 +22,59 @@ from retailstar.operators.joins import small_side
 from retailstar.session import fresh_dir
 
 
+ROW = "row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number that no two rows share."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Texts with their row numbers as ids, for operators that need unique ids."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    return docs.join(small_side(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose numbers are the ``doc_id`` of ``dropped``."""
+    return docs.join(small_side(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").select(docs.columns)
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """``docs`` with one row of each group.  ``groups`` has a row number as ``doc_id`` and its
+    ``group``; ``chosen`` is an aggregate of a group's rows that gives the number to keep."""
+    rows = stored(docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "group"), ROW), "groups")
+    kept = rows.groupBy("group").agg(chosen.alias(ROW))
+    return without(docs, rows.join(kept, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
+    docs = numbered(docs)
     model = train_toxicity_model(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
-    return without(docs, grade_toxicity(docs, model).where("rejected"))
+    return without(docs, grade_toxicity(by_row(docs), model).where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
+    docs = numbered(docs)
     store = ContentStore(spark, fresh_dir(spark, "exact-dedup"))
-    store.add(docs.withColumn("file", F.input_file_name()), 0)
-    return without(docs, store.decisions().where("not kept"))
+    # Without a file the store compares texts within the batch, where ids are row numbers.
+    store.add(by_row(docs).withColumn("file", F.lit(None).cast("string")), 0)
+    return one_of_each(docs, store.members().withColumnRenamed("content_key", "group"), F.max(F.struct("doc_id", ROW))[ROW])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near duplicates."""
-    return keep_one_of_each(docs)
+    """One document of each component of near duplicates: the one with the smallest id."""
+    docs = numbered(docs)
+    groups = near_duplicate_components(by_row(docs)).withColumnRenamed("component_id", "group")
+    return one_of_each(docs, groups, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW))[ROW])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    return remove_contaminated(docs, corpus_table(spark, folder, "benchmark"))
+    docs = numbered(docs)
+    return without(docs, find_hits(by_row(docs), corpus_table(spark, folder, "benchmark")).select("doc_id").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from retailstar import schemas, storage
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` (a folder, or one file) as a stream; files are
-    taken oldest first, ``max_files_per_trigger`` at a time."""
-    reader = spark.readStream.schema(schema)
+    taken oldest first, ``max_files_per_trigger`` at a time.  A late file counts as new
+    however old its modification time is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if storage.is_file(spark, path):

@@ -1,10 +1,13 @@
 """Exact copies, near copies, repeated passages and benchmark leaks, against brute force.
 All texts are made up for the tests."""
 
+import glob
 import itertools
+import os
 import random
 import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +148,16 @@ def test_exact_copies_as_a_stream_that_restarts(spark, texts):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in store.decisions().collect()} == expected_groups(texts)
 
 
+def test_stream_takes_late_files_with_old_times(spark):
+    source, state = tempfile.mkdtemp(prefix="docs-"), tempfile.mkdtemp(prefix="state-")
+    for number in range(2):
+        table(spark, ["a", "b"]).where(F.col("doc_id") == number).coalesce(1).write.parquet(f"{source}/part={number}")
+        for name in glob.glob(f"{source}/part={number}/*.parquet"):
+            os.utime(name, (time.time() - number * 30 * 86400,) * 2)
+        store = deduplicate_stream(spark, f"{source}/*", state)
+    assert {r.doc_id for r in store.decisions().collect()} == {0, 1}
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -115,10 +115,17 @@ def verify(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(spanning_links(part["doc_id"].tolist(), sets), columns=["a", "b"]).astype("int64")
 
 
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """``postings`` of tokens in more than one group, with their number as ``found_in``.  Counts
+    are summed before the shuffle, and the join may split a token that very many groups hold."""
+    counts = postings.groupBy("token").agg(F.count("*").alias("found_in")).where("found_in > 1")
+    return postings.join(counts, "token")
+
+
 def candidate_clusters(groups: DataFrame) -> DataFrame:
     """(``node``, ``root``) of the groups (``lead``, ``needed``, ``prefix``) that may hold linked texts."""
     postings = groups.select("lead", "needed", F.explode("prefix").alias("token"))
-    shared = postings.withColumn("found_in", F.count("*").over(Window.partitionBy("token"))).where("found_in > 1")
+    shared = shared_postings(postings)
     of_group = Window.partitionBy("lead")
     rarest = (shared.withColumn("place", F.row_number().over(of_group.orderBy("found_in", "token")))
               .withColumn("shared", F.count("*").over(of_group))

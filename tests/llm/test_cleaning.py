@@ -69,6 +69,14 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == set(root)
 
 
+def test_common_tokens_are_counted_before_the_shuffle(spark):
+    postings = spark.createDataFrame([(n, 1, t) for n in range(5) for t in (7, n)], "lead long, needed int, token long")
+    found = near_duplicates.shared_postings(postings)
+    assert sorted((r.lead, r.token, r.found_in) for r in found.collect()) == [(n, 7, 5) for n in range(5)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "Window" not in plan
+
+
 def test_spanning_links_do_not_list_all_pairs():
     sets = [shingle_set(" ".join(["word%d" % i for i in range(200)] + [f"own{n}"])) for n in range(40)]
     assert len(spanning_links(list(range(40)), sets)) == 39

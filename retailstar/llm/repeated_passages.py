@@ -1,14 +1,12 @@
 """Passages of at least 50 words that occur more than once in a corpus.
 
-A sparse suffix array: of all suffixes of all texts only those that begin at a minimiser are
-retained, the place in each 50-word window whose 20-word run has the smallest hash.  Equal
-windows have equal minimisers, so a repeat anywhere shows as two retained suffixes that begin
-alike; the others are dropped after one narrow count.
-
-Around each suffix that is left, a match is extended to the left and right by the windows
-whose minimiser it is.  Sorting the suffixes and comparing neighbours only would lose a repeat
-whenever the nearest suffix differs further left, so windows are matched by their own hash,
-which finds all repeats and needs no pair of documents.
+Found by hashing; no suffixes are sorted.  Each 50-word window has a minimiser, the place in it
+whose 20-word run has the smallest hash.  Equal windows have equal minimisers, so only runs
+that are a minimiser in more than one place can belong to a repeat; the others are dropped
+after one narrow count.
+
+The windows around each run that is left are then matched by their own hash, which finds all
+repeats and needs no pair of documents.
 """
 
 from __future__ import annotations
@@ -47,7 +45,7 @@ def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The windows whose minimiser is one of the shared suffixes."""
+    """The windows whose minimiser is one of the shared runs."""
     for batch in batches:
         rows = []
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["shared"]):

@@ -20,12 +20,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from retailstar.llm.tables import map_texts
+from retailstar.llm.tables import Remembered, map_texts
 
 # The split pattern that belongs to the rank files: contractions, letters, digits, other
 # signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 500_000
 BLOCK = 256
 
 
@@ -84,7 +83,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 changed.append(left)
 
 
-class Codec(dict):
+class Codec(Remembered):
     """Encoder and decoder.  As a dict it holds the packed ids of pre-tokens met so far,
     up to a fixed number."""
 
@@ -97,10 +96,8 @@ class Codec(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = merge(piece.encode(), self.ranks)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
         if len(packed) < 256:
-            self[piece] = packed
+            self.remember(piece, packed)
         return packed
 
     def encode(self, text: str) -> bytes:

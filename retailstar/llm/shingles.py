@@ -5,19 +5,18 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from retailstar.llm.tables import Remembered
+
 SHINGLE = 5
-CACHED_WORDS = 500_000
 LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """64-bit hash of each word, remembered for words met lately."""
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value
+        self.remember(word, value)
         return value
 
 

@@ -12,6 +12,26 @@ from retailstar.session import fresh_dir, table_path
 
 # Bytes of text that a Python worker gets at a time.
 BATCH_BYTES = 4 << 20
+# Largest table, in rows and in bytes of JSON, that is sent to every task.
+SENT_ROWS = 1_000_000
+SENT_BYTES = 64 << 20
+
+
+class Remembered(dict):
+    """Results by key, at most ``most`` of them.  Python workers live on from task to task, so
+    each keeps the results of one such dict at a time: the one that it filled last."""
+
+    most = 500_000
+    filled: Remembered | None = None
+
+    def remember(self, key, value) -> None:
+        if Remembered.filled is not self:
+            if Remembered.filled is not None:
+                Remembered.filled.clear()
+            Remembered.filled = self
+        elif len(self) >= self.most:
+            self.clear()
+        self[key] = value
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +47,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def small_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored, and marked for broadcast if it is small enough.  Nothing stays in the cache."""
+    table = stored(df, purpose)
+    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if rows <= SENT_ROWS and (size or 0) <= SENT_BYTES else table
+
+
 def map_texts(docs: DataFrame, work: Callable, schema: T.StructType | str) -> DataFrame:
     """``docs.mapInPandas`` in batches of about ``BATCH_BYTES``, so that a worker's memory does
     not depend on how long the texts are.  The bound is a setting of the session and stays."""

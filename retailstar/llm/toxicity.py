@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.llm.features import labelled_sample, sigmoid
-from retailstar.llm.tables import map_texts
+from retailstar.llm.tables import Remembered, map_texts
 
 FEATURES = 1 << 17
 STEMS = (4, 5, 6)
-CACHED_WORDS = 200_000
+EVERY = 20  # steps between two looks at the loss
 words_of = re.compile(rb"[a-z0-9\x80-\xff]+").findall
 
 
@@ -36,9 +36,11 @@ def word_features(word: bytes) -> list[int]:
     return [zlib.crc32(f) % FEATURES for f in (word, *stems)]
 
 
-class ToxicityModel(dict):
+class ToxicityModel(Remembered):
     """Feature weights and thresholds.  As a dict it holds the weights of words met so far."""
 
+    most = 200_000
+
     def __init__(self, weights: np.ndarray, thresholds: np.ndarray, grades: list[int]):
         super().__init__()
         self.weights, self.thresholds, self.grades = weights, thresholds, grades
@@ -48,35 +50,48 @@ class ToxicityModel(dict):
 
     @classmethod
     def fit(cls, features: list[np.ndarray], grades: np.ndarray, row_weights: np.ndarray,
-            steps: int = 150, decay: float = 1e-4) -> ToxicityModel:
-        """Maximum likelihood by Adam.  ``features``: the feature ids of each text."""
+            steps: int = 2000, decay: float = 1e-4, least_gain: float = 1e-2) -> ToxicityModel:
+        """Maximum likelihood by Adam, over weights and thresholds alike.  ``features``: the
+        feature ids of each text.  The fit ends when ``EVERY`` steps lower the mean loss by less
+        than the share ``least_gain``, or after ``steps``."""
         levels = sorted(set(grades.tolist()))
         rank = np.searchsorted(levels, grades)
-        ids = np.concatenate(features)
+        used, ids = np.unique(np.concatenate(features), return_inverse=True)
         rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
         share = row_weights / row_weights.sum()
-        at = np.arange(len(features))
-        weights, first, second = np.zeros((3, FEATURES))
-        thresholds = np.arange(1.0, len(levels))
+        at, cuts = np.arange(len(features)), len(levels) - 1
+        # One row of parameters: a weight for each feature that occurs, then the thresholds.
+        values = np.concatenate([np.zeros(len(used)), np.arange(1.0, len(levels))])
+        first, second = np.zeros((2, len(values)))
+        before = np.inf
         for step in range(1, steps + 1):
-            score = np.bincount(rows, weights=weights[ids], minlength=len(features))
+            thresholds = values[len(used):]
+            score = np.bincount(rows, weights=values[ids], minlength=len(features))
             over = sigmoid(score[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]]))
             low, high = over[at, rank], over[at, rank + 1]
-            scale = share / np.maximum(low - high, 1e-9)
-            low, high = scale * low * (1 - low), scale * high * (1 - high)
-            gradient = np.bincount(ids, weights=(low - high)[rows], minlength=FEATURES) - decay * weights
+            chance = np.maximum(low - high, 1e-9)
+            if step % EVERY == 0:
+                loss = -(share * np.log(chance)).sum() + decay / 2 * (values[:len(used)] ** 2).sum()
+                if before - loss < least_gain * loss:
+                    break
+                before = loss
+            low, high = share / chance * low * (1 - low), share / chance * high * (1 - high)
+            gradient = np.bincount(ids, weights=(low - high)[rows], minlength=len(values))
+            gradient[:len(used)] -= decay * values[:len(used)]
+            drop = np.bincount(rank, low, len(levels) + 1) - np.bincount(rank + 1, high, len(levels) + 1)
+            gradient[len(used):] = -drop[1:1 + cuts]
             first = 0.9 * first + 0.1 * gradient
             second = 0.99 * second + 0.01 * gradient ** 2
-            weights += 0.05 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
-            drop = np.bincount(rank, low, len(levels) + 1) - np.bincount(rank + 1, high, len(levels) + 1)
-            thresholds = np.maximum.accumulate(thresholds - drop[1:-1])
+            values += 0.05 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
+            values[len(used):] = np.maximum.accumulate(values[len(used):])
+        weights = np.zeros(FEATURES)
+        weights[used] = values[:len(used)]
+        thresholds = values[len(used):]
         return cls(weights, thresholds, levels)
 
     def __missing__(self, word: bytes) -> float:
         weight = float(self.weights[word_features(word)].sum())
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = weight
+        self.remember(word, weight)
         return weight
 
     def chances(self, text: str | None) -> np.ndarray:

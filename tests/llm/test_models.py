@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retailstar.llm.gated_model import OTHER, START, GatedModel
 from retailstar.llm.language_id import codewords, identify_languages, train_language_model
 from retailstar.llm.language_model import score_documents
-from retailstar.llm.toxicity import ToxicityModel, grade_toxicity, train_toxicity_model
+from retailstar.llm.toxicity import ToxicityModel, distinct_words, grade_toxicity, train_toxicity_model, word_features
 
 rng = random.Random(3)
 SYLLABLES = {"aa": ["the", "ing", "ed", "wh"], "bb": ["que", "los", "ci", "ra"], "cc": ["sch", "ung", "ei", "z"]}
@@ -100,6 +100,17 @@ def test_codewords_differ(classes):
     assert min(apart) >= (1 if classes == 2 else 2) and (np.abs(code.sum(axis=0)) < classes).all()
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_toxicity_fit_converges(seed):
+    draw = random.Random(seed)
+    marks = ["", "grubl", "snark"]
+    texts = [f"{prose('aa', draw.randint(3, 60))} {marks[i % 3] + draw.choice('aeiou') * (i % 3 > 0)}" for i in range(300)]
+    grades = np.arange(300) % 3
+    features = [np.array([f for w in sorted(distinct_words(t)) for f in word_features(w)]) for t in texts[:200]]
+    model = ToxicityModel.fit(features, grades[:200], np.ones(200))
+    assert np.mean([model.severity(t)[0] == g for t, g in zip(texts[200:], grades[200:])]) > 0.95
+
+
 def test_toxicity_grades_keep_their_order(spark):
     """Three grades; ``grubl-`` marks mild and ``snark-`` severe insults."""
     rows, labels = [], []

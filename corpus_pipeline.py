@@ -1,14 +1,15 @@
 """A corpus cleaned and encoded for training, stage by stage.
 
-Each stage takes the session, the documents left by the stage before it and the folder of
-the source tables, and works on all of those documents.  Ids may repeat or be null: the first
-stage numbers the rows, and stages drop rows by that number.  ``run`` writes every stage's result
-to the shared folder, so a failure never repeats an earlier stage.
+Each stage takes the session, the documents left by the stage before it (read from Parquet
+files) and the folder of the source tables, works on all of those documents, and returns the
+ones it keeps with their columns unchanged.  Ids may repeat or be null: stages decide by row.
+``run`` writes every stage's result to the shared folder, so a failure never repeats an earlier
+stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.bpe import encode_documents
@@ -16,65 +17,74 @@ from retailstar.llm.decontamination import find_hits
 from retailstar.llm.exact_dedup import ContentStore
 from retailstar.llm.near_duplicates import near_duplicate_components
 from retailstar.llm.queries import rank_file
-from retailstar.llm.tables import corpus_table, stored
+from retailstar.llm.tables import corpus_table, small_table, stored
 from retailstar.llm.toxicity import grade_toxicity, train_toxicity_model
-from retailstar.operators.joins import small_side
 from retailstar.session import fresh_dir
 
+FILE_ROWS = 1 << 36  # more than any Parquet file holds
 
-ROW = "row_number"
 
+class Rows:
+    """Documents with a number for each row: that of its file and its place there, so it is the
+    same however often the files are read.  The number's column has a name of its own."""
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number that no two rows share."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    def __init__(self, docs: DataFrame):
+        taken = {c.lower() for c in docs.columns}
+        self.row, self.file = (next(n for i in range(len(taken) + 1) if (n := f"{name}_{i}") not in taken) for name in ("row", "file"))
+        origin = docs.metadataColumn("_metadata")
+        files = docs.select(origin.file_path.alias(self.file)).distinct()
+        files = small_table(files.withColumn("number", F.row_number().over(Window.orderBy(self.file))), "files")
+        placed = docs.select("*", origin.file_path.alias(self.file), origin.row_index.alias(self.row))
+        number = files["number"] * F.lit(FILE_ROWS) + placed[self.row]
+        self.docs = placed.join(files, placed[self.file] == files[self.file]).select(
+            *[placed[f"`{c}`"] for c in docs.columns], number.alias(self.row))
 
+    def texts(self) -> DataFrame:
+        """Texts with their row numbers as ids, for operators that need unique ids."""
+        return self.docs.select(F.col(self.row).alias("doc_id"), "text")
 
-def by_row(docs: DataFrame) -> DataFrame:
-    """Texts with their row numbers as ids, for operators that need unique ids."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The documents but for the rows whose numbers are the ``doc_id`` of ``dropped``."""
+        gone = small_table(dropped.select(F.col("doc_id").alias(self.row)), "dropped")
+        return self.docs.join(gone, self.row, "left_anti").drop(self.row)
 
-
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose numbers are the ``doc_id`` of ``dropped``."""
-    return docs.join(small_side(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").select(docs.columns)
-
-
-def one_of_each(docs: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
-    """``docs`` with one row of each group.  ``groups`` has a row number as ``doc_id`` and its
-    ``group``; ``chosen`` is an aggregate of a group's rows that gives the number to keep."""
-    rows = stored(docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "group"), ROW), "groups")
-    kept = rows.groupBy("group").agg(chosen.alias(ROW))
-    return without(docs, rows.join(kept, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
+    def one_of_each(self, groups: DataFrame, chosen: Column) -> DataFrame:
+        """The documents with one row of each group.  ``groups`` has a row number as ``doc_id`` and
+        its ``group``; ``chosen`` is an aggregate of a group's ``doc_id`` and ``row`` that gives the
+        number to keep."""
+        ids = self.docs.select(F.col(self.row).alias("row"), "doc_id")
+        rows = stored(ids.join(groups.select(F.col("doc_id").alias("row"), "group"), "row"), "groups")
+        kept = rows.groupBy("group").agg(chosen.alias("row"))
+        return self.without(rows.join(kept, "row", "left_anti").select(F.col("row").alias("doc_id")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
-    docs = numbered(docs)
+    rows = Rows(docs)
     model = train_toxicity_model(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
-    return without(docs, grade_toxicity(by_row(docs), model).where("rejected"))
+    return rows.without(grade_toxicity(rows.texts(), model).where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    docs = numbered(docs)
+    rows = Rows(docs)
     store = ContentStore(spark, fresh_dir(spark, "exact-dedup"))
     # Without a file the store compares texts within the batch, where ids are row numbers.
-    store.add(by_row(docs).withColumn("file", F.lit(None).cast("string")), 0)
-    return one_of_each(docs, store.members().withColumnRenamed("content_key", "group"), F.max(F.struct("doc_id", ROW))[ROW])
+    store.add(rows.texts().withColumn("file", F.lit(None).cast("string")), 0)
+    return rows.one_of_each(store.members().withColumnRenamed("content_key", "group"), F.max(F.struct("doc_id", "row"))["row"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each component of near duplicates: the one with the smallest id."""
-    docs = numbered(docs)
-    groups = near_duplicate_components(by_row(docs)).withColumnRenamed("component_id", "group")
-    return one_of_each(docs, groups, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW))[ROW])
+    rows = Rows(docs)
+    groups = near_duplicate_components(rows.texts()).withColumnRenamed("component_id", "group")
+    return rows.one_of_each(groups, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    docs = numbered(docs)
-    return without(docs, find_hits(by_row(docs), corpus_table(spark, folder, "benchmark")).select("doc_id").distinct())
+    rows = Rows(docs)
+    return rows.without(find_hits(rows.texts(), corpus_table(spark, folder, "benchmark")).select("doc_id").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -253,12 +253,20 @@ def csv_delivery_star_load_job(spark, src):
     """The validated load of all purchase files delivered as CSV, whatever their year.
     Unreadable lines go to a quarantine table with file, line number and reason."""
     wh = _fresh_warehouse(spark, "csv-load")
-    good, bad = parse_lines(tables.read_landing_lines(spark, src))
-    bad.write.parquet(wh.path("unreadable_lines"))
-    load_batch(wh, good.where(F.col("t_dat").isNotNull()), _shoppers(spark, src), _articles(spark, src), load_id="delivered")
+    load_delivered_files(wh, tables.read_landing_lines(spark, src), _shoppers(spark, src), _articles(spark, src))
     return stored_facts(wh, with_sale_id=False)
 
 
+def load_delivered_files(wh: Warehouse, lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -> LoadResult:
+    """Load delivered CSV text lines into ``wh``.  The load reads its input several times, so the
+    parsed lines are stored first and no text is parsed again."""
+    good, bad = parse_lines(lines)
+    bad.write.parquet(wh.path("unreadable_lines"))
+    good.write.parquet(wh.path("delivered_lines"))
+    parsed = wh.spark.read.schema(good.schema).parquet(wh.path("delivered_lines"))
+    return load_batch(wh, parsed.where(F.col("t_dat").isNotNull()), shoppers, articles, load_id="delivered")
+
+
 def _two_batches(spark, src):
     year = _year(spark, src)
     return (year.where(F.col("received_at") < F.lit(LATE_CUTOFF)),

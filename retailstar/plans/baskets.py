@@ -25,13 +25,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def with_cohort(baskets: DataFrame, shoppers: DataFrame) -> DataFrame:
     """The generation of each basket's customer; null for guests and unknown customers."""
     customers = build_dim_customer(baskets, shoppers).select(F.col("customer_id_nk").alias("customer_id"), "generation_cohort")
-    return baskets.join(customers, "customer_id", "left")
+    # Guests have no customer to look up; in the join they would all meet in one task.
+    guests = baskets.where("customer_id is null").withColumn("generation_cohort", F.lit(None).cast("string"))
+    return baskets.where("customer_id is not null").join(customers, "customer_id", "left").unionByName(guests)
 
 
 def priced_baskets(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Receipts with the number and sum of their lines that have a plausible price."""
     counted = distinct_lines(lines.where((F.col("price") >= 0) & (F.col("price") < PRICE_LIMIT)))
-    totals = counted.groupBy("receipt_id").agg(F.count("*").alias("lines"), F.sum(to_price("price")).alias("revenue"))
+    totals = counted.groupBy("receipt_id").agg(F.count("*").alias("lines"), F.sum(to_price("price", wide=True)).alias("revenue"))
     return receipts.join(totals, "receipt_id")
 
 

@@ -91,7 +91,8 @@ def parse_lines(lines: DataFrame, keyword: str = "transactions", null_tokens: li
 
     def field(name):
         pos = F.array_position(F.col("header_fields"), name)
-        value = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+        # A line may have fewer fields than its header; the field count check reports it.
+        value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
         return F.when(value.isin(tokens), F.lit(None).cast("string")).otherwise(value)
 
     values = {name: field(name) for name in REQUIRED}

@@ -1,8 +1,14 @@
 """Delivered CSV purchase files parsed from their text lines (lines made up for the test)."""
 
+import datetime as dt
+
+from retailstar import jobs
+from retailstar.plans.warehouse import Warehouse
 from retailstar.sources.csv_landing import parse_lines
 from retailstar.sources.files import select_files
 
+from tests import fixtures
+
 FILES = {
     "drops/2019-05-01/a1/transactions_20190501.csv": [
         "article_id,customer_id,price,t_dat,sales_channel_id,note",
@@ -63,3 +69,16 @@ def test_very_long_fields_and_lines_parse(spark):
     good, bad = parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
     assert sorted(r.line_no for r in good.collect()) == [2, 3, 4]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(5, "field_count")]
+
+
+def test_a_short_line_is_quarantined_and_the_rest_is_loaded(spark, scratch):
+    lines = ["note,t_dat,customer_id,article_id,price,sales_channel_id", "x,2019-05-01,c1,1,0.5,2", "x,2019-05-01,c1",
+             "x,2019-05-02,c2,0000000002,0.25,1", "x"]
+    table = spark.createDataFrame([("drops/d/a/transactions_1.csv", i + 1, line) for i, line in enumerate(lines)],
+                                  "file_name string, line_no long, line string")
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    jobs.load_delivered_files(wh, table, fixtures.shoppers(spark), fixtures.articles(spark))
+    facts = sorted((r.full_date, r.customer_id_nk, r.article_id_nk, float(r.price)) for r in jobs.stored_facts(wh).collect())
+    assert facts == [(dt.date(2019, 5, 1), "c1", "0000000001", 0.5), (dt.date(2019, 5, 2), "c2", "0000000002", 0.25)]
+    bad = spark.read.parquet(wh.path("unreadable_lines")).collect()
+    assert sorted((r.line_no, r.reason) for r in bad) == [(3, "field_count"), (5, "field_count")]

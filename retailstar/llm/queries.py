@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.bpe import token_digests
@@ -14,7 +14,9 @@ from retailstar.llm.exact_dedup import deduplicate_stream
 from retailstar.llm.language_id import identify_languages, train_language_model
 from retailstar.llm.language_model import score_documents
 from retailstar.llm.near_duplicates import near_duplicate_components
+from retailstar.llm.phrases import collocations
 from retailstar.llm.repeated_passages import repeated_passages
+from retailstar.llm.secrets import find_secrets
 from retailstar.llm.sharding import balanced_shards
 from retailstar.llm.tables import corpus_table, in_fold
 from retailstar.llm.toxicity import grade_toxicity, train_toxicity_model
@@ -99,3 +101,22 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of each document that also occur elsewhere in the corpus."""
     return repeated_passages(corpus_table(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(corpus_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each known form every document holds, and where all its secrets are."""
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "novel")
+    found = find_secrets(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

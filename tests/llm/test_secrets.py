@@ -41,14 +41,12 @@ def test_only_new_strings_after_a_telling_word_are_novel():
     assert scan(f"The parcel has the number {key} and goes on.") == []
 
 
-def test_most_made_up_keys_are_found_and_most_words_are_not():
-    def word() -> str:
-        return "".join(draw.choices(["tion", "ment", "ing", "the", "en"], k=6))
-
-    scan = Scanner([word() for _ in range(1000)]).spans
+def test_made_up_keys_are_novel_and_new_compounds_of_known_names_are_not():
+    names = ["connection", "authorize", "provider", "session", "register", "transport", "callback", "database", "customer", "inventory"]
+    scan = Scanner([f"{a}_{b}" for a in names for b in names]).spans
     keys = sum(bool(scan(f"Authorization header: Bearer {made_up(32)}")) for _ in range(200))
-    words = sum(bool(scan(f"Authorization header: Bearer {word()}")) for _ in range(200))
-    assert keys > 190 and words < 10
+    compounds = sum(bool(scan(f"Authorization header: Bearer {'_'.join(draw.choices(names, k=3))}")) for _ in range(200))
+    assert keys > 190 and compounds < 10
 
 
 def test_shared_identifiers_come_from_several_documents(spark):

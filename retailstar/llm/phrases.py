@@ -31,13 +31,21 @@ LONGEST = 4  # words
 SHARD_SUPPORT = 5  # average support in a shard; fixes the number of shards
 MAP_BITS = 27
 RANGE_BYTES = 1 << 20  # text for each range of hashes; a task of the mining holds one range
-HELD = 4_000_000  # phrases that a task counts at a time
+HELD = 1_500_000  # phrases that a task counts at a time
+PORTION = 1 << 20  # characters of text that a task cuts into words at a time
 
 # Marks that end a piece become line ends, tabs become spaces.
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 END = np.uint64(hashes[b"\n"])
 
 
+def portions(batch: pd.DataFrame) -> Iterator[tuple[str, list[str]]]:
+    """The texts of each language, about ``PORTION`` characters at a time."""
+    for lang, texts in batch.groupby("lang")["text"]:
+        for _, part in texts.groupby(texts.str.len().cumsum() // PORTION):
+            yield lang, list(part)
+
+
 def words_of(texts: list[str]) -> list[bytes]:
     """The words of all texts in order, A to Z lower-cased, with a line end after each piece."""
     text = "\n".join(texts).encode().lower().translate(MARKS).replace(b"\n", b" \n ")
@@ -100,8 +108,8 @@ def candidate_map(docs: DataFrame, support: int) -> np.ndarray:
 
         held: list[np.ndarray] = []
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                held += [found for _, _, found in runs(words_of(list(texts)), lang) if len(found)]
+            for lang, texts in portions(batch):
+                held += [found for _, _, found in runs(words_of(texts), lang) if len(found)]
                 if sum(map(len, held)) >= HELD:
                     yield ranked(held)
                     held = []
@@ -124,8 +132,8 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                words, rows = words_of(list(texts)), []
+            for lang, texts in portions(batch):
+                words, rows = words_of(texts), []
                 for length, places, found in runs(words, lang):
                     if length == 1:
                         rows.append(("", 0, len(found)))

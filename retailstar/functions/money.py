@@ -20,10 +20,10 @@ def to_price(price, wide: bool = False) -> Column:
     return p.cast(PRICE_TYPE)
 
 
-def growth_pct(current, previous) -> Column:
+def growth_pct(current, previous, to=GROWTH_TYPE) -> Column:
     """``(current - previous) / previous * 100`` rounded to two places half away from zero;
     null when ``previous`` is null or zero."""
     cur = F.col(current) if isinstance(current, str) else current
     prev = F.col(previous) if isinstance(previous, str) else previous
     ratio = (cur - prev) / F.nullif(prev, F.lit(0))
-    return F.round(ratio * 100, 2).cast(GROWTH_TYPE)
+    return F.round(ratio * 100, 2).cast(to)

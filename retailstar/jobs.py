@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import storage
+from retailstar.functions.money import to_price
 from retailstar.operators import audits, extract
 from retailstar.operators.dimensions import (
     build_dim_article,
@@ -29,8 +30,9 @@ from retailstar.operators.facts import build_facts, lookup_losses
 from retailstar.operators.keys import assign_keys
 from retailstar.operators.merge import insert_if_absent
 from retailstar.operators.validation import split_valid, validate_lines
-from retailstar.plans import approx, baskets, dashboard, loyalty, publish, replay, reports
+from retailstar.plans import activity, approx, baskets, dashboard, history, loyalty, publish, replay, reports
 from retailstar.plans.customers import apply_customer_updates, duplicate_customer_rows
+from retailstar.plans.growth_updates import GrowthReport
 from retailstar.plans.load import LoadResult, LoadStopped, load_batch, merged_dimensions
 from retailstar.plans.star import Star, facts_with_natural_keys, sales_star_view
 from retailstar.plans.warehouse import Warehouse
@@ -329,6 +331,11 @@ def daily_replay_load_job(spark, src):
     return replay.replayed_facts(_year(spark, src), _shoppers(spark, src), _articles(spark, src))
 
 
+def replay_loss_by_day_job(spark, src):
+    """Lines and revenue that each sale date of 2019 lost to nightly replacement."""
+    return replay.replay_losses(_year(spark, src), _shoppers(spark, src), _articles(spark, src))
+
+
 def customer_updates_upsert_job(spark, src):
     """Weekly customer-attribute deliveries applied type-1 to the 2019 customer dimension."""
     wh, _ = year_warehouse(spark, src)
@@ -465,6 +472,41 @@ def first_purchase_retention_job(spark, src):
     return loyalty.first_purchase_retention(history_star(spark, src))
 
 
+def customer_history_sales_job(spark, src):
+    """Every version of each customer's attributes, with the sales made while it held.  The
+    versions and the conflicting rows of deliveries are stored as tables."""
+    star, out = history_star(spark, src), fresh_dir(spark, "customer-history")
+    usable, conflicts = history.split_conflicts(tables.read_shopper_updates(spark, src))
+    conflicts.write.parquet(f"{out}/quarantine")
+    versions = history.customer_versions(star.dim_customer, usable)
+    versions.write.parquet(f"{out}/versions")
+    return history.sales_by_version(spark.read.schema(versions.schema).parquet(f"{out}/versions"), star)
+
+
+def rolling_active_customers_job(spark, src):
+    """Active customers per generation over the last week, four weeks and year, for every day."""
+    return activity.rolling_active_customers(_staged(activity.activity_summary(history_star(spark, src)), "activity-summary"))
+
+
+def arrived_sales(spark: SparkSession, src: str) -> DataFrame:
+    """The sales of every year summed by customer, date and arrival day, with today's cohorts."""
+    valid, _ = split_valid(_purchases(spark, src).where(F.col("t_dat").isNotNull()))
+    days = (valid.join(_articles(spark, src).select("article_id"), "article_id", "left_semi")
+            .groupBy("customer_id", "t_dat", replay.delivery_day().alias("arrival_day")).agg(F.sum(to_price("price")).alias("price")))
+    cohorts = history_star(spark, src).dim_customer.select(F.col("customer_id_nk").alias("customer_id"), "generation_cohort")
+    return days.join(cohorts, "customer_id")
+
+
+def growth_report_revisions_job(spark, src):
+    """Every figure of the monthly growth report as the deliveries of each arrival day changed it.
+    Each call of ``publish`` catches up with the days of one year."""
+    report, sales = GrowthReport(spark, fresh_dir(spark, "growth-report")), _staged(arrived_sales(spark, src), "arrived-sales")
+    for year in [r[0] for r in sales.select(F.year("arrival_day")).distinct().orderBy(F.year("arrival_day")).collect()]:
+        report.publish(sales, until=dt.date(year, 12, 31))
+    return report.revisions().select("published_on", "sales_month", "generation_cohort", "active_customers", "revenue",
+                                     "previous_revenue", "growth_pct", "revenue_change")
+
+
 def _staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back, for plans that read it repeatedly."""
     folder = fresh_dir(df.sparkSession, purpose)

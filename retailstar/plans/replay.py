@@ -23,6 +23,7 @@ from retailstar.functions.text import padded_article_key
 from retailstar.operators.joins import small_side
 from retailstar.operators.validation import split_valid
 from retailstar.plans.load import load_batch
+from retailstar.plans.star import money
 from retailstar.plans.warehouse import Warehouse
 
 PROGRESS = "_replay_progress"
@@ -32,14 +33,32 @@ def delivery_day(received_at: str = "received_at"):
     return F.to_date(F.col(received_at))
 
 
-def replayed_facts(lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
-    """Final facts (natural keys) of replaying ``lines`` delivery by delivery."""
+def resolvable_lines(lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Valid lines of known customers and articles, with the day of their ``_delivery``."""
     valid, _ = split_valid(lines)
     customers = shoppers.select("customer_id").distinct()
     catalogue = articles.select("article_id").distinct()
-    resolvable = (valid.withColumn("_delivery", delivery_day())
-                  .join(customers, "customer_id", "left_semi")
-                  .join(catalogue, "article_id", "left_semi"))
+    return (valid.withColumn("_delivery", delivery_day())
+            .join(customers, "customer_id", "left_semi")
+            .join(catalogue, "article_id", "left_semi"))
+
+
+def replay_losses(lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
+    """What each sale date lost because its last delivery replaced the lines of earlier ones."""
+    deliveries = (resolvable_lines(lines, shoppers, articles).groupBy("t_dat", "_delivery")
+                  .agg(F.count("*").alias("lines"), F.sum(to_price("price")).alias("revenue")))
+    dates = deliveries.groupBy(F.col("t_dat").alias("full_date")).agg(
+        F.sum("lines").alias("received_lines"), F.sum("revenue").alias("revenue"),
+        F.max(F.struct("_delivery", "lines", "revenue")).alias("last"))
+    return dates.select("full_date", "received_lines", F.col("last.lines").alias("stored_lines"),
+                        (F.col("received_lines") - F.col("last.lines")).alias("lost_lines"),
+                        money(F.col("revenue") - F.col("last.revenue")).alias("lost_revenue"),
+                        F.col("last._delivery").alias("last_delivery")).orderBy("full_date")
+
+
+def replayed_facts(lines: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Final facts (natural keys) of replaying ``lines`` delivery by delivery."""
+    resolvable = resolvable_lines(lines, shoppers, articles)
     # One row per sale date: broadcast after a size check, so the lines are not shuffled
     # by day (one day may hold a third of them).
     last = small_side(resolvable.groupBy("t_dat").agg(F.max("_delivery").alias("_delivery")))

@@ -43,5 +43,6 @@ def statement(name: str) -> str:
         return "WITH " + _text(STAR_PREFIX).strip() + rest
     if first.startswith("-- uses:"):
         other = first.split(":", 1)[1].strip()
-        return f"WITH {other} AS ({statement(other)})\n{body.lstrip()[len(first):].lstrip()}"
+        rest = body.lstrip()[len(first):].lstrip()
+        return f"WITH {other} AS ({statement(other)})" + (f", {rest[5:]}" if rest.upper().startswith("WITH ") else f"\n{rest}")
     return body

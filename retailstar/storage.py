@@ -40,6 +40,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def set_time(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's modification time."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, milliseconds, -1)
+
+
 def write_once(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
     fs, p = _fs(spark, path)

@@ -20,16 +20,32 @@ VOCABULARY = WIDTH * CLASSES
 OTHER = VOCABULARY  # any word outside the vocabulary
 START = VOCABULARY + 1
 STATE = 24
+BLOCK = 2048  # words whose classes are predicted together, to stay in the processor's cache
 LOW = -30.0  # log weight of places in the vocabulary that no word takes
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    """Rows are small numbers here, as biases begin as log shares, so none overflows."""
-    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), np.float32))
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def log_shares(x: np.ndarray, places: np.ndarray, learn: bool) -> np.ndarray:
+    """Log softmax of each row of ``x`` at one place.  With ``learn``, ``x`` then holds the
+    gradient of their sum.  Rows are small numbers here, as biases begin as log shares, so
+    none overflows."""
+    at = np.arange(0, x.size, x.shape[1]) + places
+    flat = x.reshape(-1)
+    picked = flat[at]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], np.float32)
+    if learn:
+        x *= (-1 / total)[:, None]
+        flat[at] += 1
+    return picked - np.log(total)
 
 
 class GatedModel:
@@ -54,41 +70,45 @@ class GatedModel:
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one word per row, and what the backward pass needs."""
         given, own = self.p["inputs"][words], state @ self.p["recurrent"]
-        gates = sigmoid(given[:, :2 * STATE] + own[:, :2 * STATE])
+        gates, own = sigmoid(given[:, :2 * STATE] + own[:, :2 * STATE]), own[:, 2 * STATE:]
         keep, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE:] + reset * own[:, 2 * STATE:])
-        return new + keep * (state - new), (state, words, keep, reset, new, own[:, 2 * STATE:])
+        new = np.tanh(given[:, 2 * STATE:] + reset * own)
+        return new + keep * (state - new), (state, words, keep, reset, new, own)
 
     def log_chances(self, states: np.ndarray, words: np.ndarray, learn: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log of the probability of each word after each state.  With ``learn`` also
         adds the gradients of its sum there, and returns those of the states."""
         kinds = words // WIDTH
-        logs = log_softmax(states @ self.p["to_class"] + self.p["class_bias"])
-        rows = np.arange(len(words))
-        out = logs[rows, kinds]
-        back = None
-        if learn is not None:
-            pull = -np.exp(logs)
-            pull[rows, kinds] += 1
-            back = pull @ self.p["to_class"].T
-            learn["to_class"] += states.T @ pull
-            learn["class_bias"] += pull.sum(axis=0)
-        order = np.argsort(kinds, kind="stable")
-        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for kind in range(CLASSES):
-            at = order[ends[kind]:ends[kind + 1]]
-            if not len(at):
-                continue
-            own, place = states[at], words[at] % WIDTH
-            logs = log_softmax(own @ self.p["to_word"][kind] + self.p["word_bias"][kind])
-            out[at] += logs[np.arange(len(at)), place]
+        order = np.argsort(kinds.astype("int16"), kind="stable")
+        kinds, sorted_states = kinds[order], states[order]
+        places = words[order] - kinds * WIDTH
+        out = np.empty(len(words), states.dtype)
+        back = np.empty_like(sorted_states) if learn is not None else None
+        for at in range(0, len(words), BLOCK):
+            own, rows = sorted_states[at:at + BLOCK], slice(at, at + BLOCK)
+            pull = own @ self.p["to_class"]
+            pull += self.p["class_bias"]
+            out[rows] = log_shares(pull, kinds[rows], learn is not None)
+            if learn is not None:
+                back[rows] = pull @ self.p["to_class"].T
+                learn["to_class"] += own.T @ pull
+                learn["class_bias"] += pull.sum(axis=0)
+        ends = np.searchsorted(kinds, np.arange(CLASSES + 1))
+        for kind in np.flatnonzero(np.diff(ends)):
+            rows = slice(ends[kind], ends[kind + 1])
+            own = sorted_states[rows]
+            pull = own @ self.p["to_word"][kind]
+            pull += self.p["word_bias"][kind]
+            out[rows] += log_shares(pull, places[rows], learn is not None)
             if learn is not None:
-                pull = -np.exp(logs)
-                pull[np.arange(len(at)), place] += 1
-                back[at] += pull @ self.p["to_word"][kind].T
+                back[rows] += pull @ self.p["to_word"][kind].T
                 learn["to_word"][kind] += own.T @ pull
                 learn["word_bias"][kind] += pull.sum(axis=0)
-        return out, back
+        in_place, back_in_place = np.empty_like(out), None if back is None else np.empty_like(back)
+        in_place[order] = out
+        if back is not None:
+            back_in_place[order] = back
+        return in_place, back_in_place
 
     def score(self, texts: list[np.ndarray], together: int = 512) -> np.ndarray:
         """Natural log probability of each whole text, given as word numbers.  Texts of like
@@ -130,7 +150,7 @@ class GatedModel:
         for texts in batches:
             stream = np.concatenate([np.concatenate([[START], t]) for t in texts])
             read += len(stream) - len(texts)
-            lanes = min(max(128, len(stream) // 4096), 512, len(stream) // length + 1)
+            lanes = min(max(16, len(stream) // 2048), 512, len(stream) // length + 1)
             width = -(-len(stream) // lanes)
             stream = np.append(stream, np.full(width * lanes + 1 - len(stream), START))
             # A lane ends with the first word of the next one, which only this lane predicts.
@@ -139,10 +159,19 @@ class GatedModel:
             for at in range(0, width, length):
                 grads, state = self._window(state, rows[:, at:at + length + 1])
                 done += 1
-                for k, g in grads.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] += rate / (1 - 0.9 ** done) * first[k] / (np.sqrt(second[k] / (1 - 0.99 ** done)) + 1e-5)
+                scale = np.float32(np.sqrt(1 - 0.99 ** done))
+                for k, g in grads.items():  # in place, as the parameters outweigh a window's words
+                    first[k] *= 0.9
+                    first[k] += 0.1 * g
+                    second[k] *= 0.99
+                    g *= g
+                    g *= 0.01
+                    second[k] += g
+                    np.sqrt(second[k], out=g)
+                    g += 1e-5 * scale
+                    np.divide(first[k], g, out=g)
+                    g *= rate * scale / (1 - 0.9 ** done)
+                    self.p[k] += g
         return read
 
     def weights(self) -> np.ndarray:
@@ -184,4 +213,7 @@ class GatedModel:
         order = np.argsort(words, kind="stable")
         starts = np.flatnonzero(np.diff(words[order], prepend=-1))
         grads["inputs"][words[order][starts]] = np.add.reduceat(np.concatenate([d for _, d in inputs])[order], starts)
-        return {k: g / max(1, real.sum()) for k, g in grads.items()}, state
+        share = 1 / max(1, int(real.sum()))
+        for g in grads.values():
+            g *= share
+        return grads, state

@@ -25,9 +25,7 @@ from retailstar.llm.tables import map_texts, stored
 
 FREQUENT_WORDS = 250_000
 ROUNDS = 6
-# Below so many training tokens each text is read in three rounds, otherwise in one.
-FEW_TOKENS = 4_000_000
-TASK_TOKENS = 250_000  # a task fits at least so many in a round
+TASK_TOKENS = 500_000  # a task fits at least so many in a round
 END = np.array([hashes[b"\n"]], np.uint64)  # no word holds a line end
 
 
@@ -75,9 +73,7 @@ class Scorer:
 
     def __init__(self, words: pd.DataFrame, total: int, distinct: int):
         known = words["word"].to_numpy("int64")
-        order = np.argsort(known)
-        self.words, self.counts = known[order], words["n"].to_numpy("int64")[order]
-        self.places = np.minimum(order, OTHER)
+        self.known, self.counts = pd.Index(known), np.append(words["n"].to_numpy("int64"), 0)
         inside = words["n"].to_numpy("float64")[:VOCABULARY]
         # What is left for words outside the vocabulary, each with half a count more.
         self.rest = total - inside.sum() + 0.5 * (distinct - len(inside) + 1)
@@ -86,21 +82,22 @@ class Scorer:
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Network word and count of each token; the count is 0 for words that aren't frequent."""
-        if not len(self.words):
-            return np.full(len(found), OTHER), np.zeros(len(found), int)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        known = self.words[at] == found
-        return np.where(known, self.places[at], OTHER), np.where(known, self.counts[at], 0)
+        at = self.known.get_indexer(found)  # -1 for words that aren't frequent
+        return np.where((at < 0) | (at > OTHER), OTHER, at), self.counts[at]
 
     def number(self, texts: pd.Series) -> pd.DataFrame:
         """Each text as packed network words (``ids``), with what the counts say about it."""
-        rows = []
-        for text in texts:
-            found = np.frombuffer(text, np.int64)
-            places, counts = self.look_up(found)
-            base = np.log10(counts[counts > 0] + 0.5)
-            outside = np.log10(counts[(places == OTHER) & (counts > 0)] + 0.5).sum() - (places == OTHER).sum() * math.log10(self.rest)
-            rows.append((len(found), len(base), base.sum(), outside, found[counts == 0], places.astype("int16").tobytes()))
+        found = np.frombuffer(b"".join(texts), np.int64)
+        places, counts = self.look_up(found)
+        logs = np.log10(counts + 0.5)
+        inside, ids = places != OTHER, places.astype("int16")
+        rows, start = [], 0
+        for end in np.cumsum(texts.map(len).to_numpy(int) // 8):
+            own = slice(start, end)
+            frequent, others = counts[own] > 0, ~inside[own]
+            outside = logs[own][others & frequent].sum() - others.sum() * math.log10(self.rest)
+            rows.append((end - start, frequent.sum(), logs[own][frequent].sum(), outside, found[own][~frequent], ids[own].tobytes()))
+            start = end
         return pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "outside", "rare", "ids"], index=texts.index)
 
 
@@ -111,8 +108,7 @@ def unpack(ids: pd.Series) -> list[np.ndarray]:
 def fit_network(network: GatedModel, numbered: DataFrame, total: int) -> GatedModel:
     """``network`` fitted on all texts of ``numbered`` (``row``, ``ids``), ``total`` tokens.  Each
     round reads its share of the texts; the driver gets sums of weights, never texts."""
-    readings = 3 if total < FEW_TOKENS else 1
-    tasks = max(1, total * readings // (ROUNDS * TASK_TOKENS))
+    tasks = max(1, total // (ROUNDS * TASK_TOKENS))
     for number in range(ROUNDS):
         shared = numbered.sparkSession.sparkContext.broadcast(network)
         rate = 0.01 * (1 - number / ROUNDS)
@@ -123,7 +119,7 @@ def fit_network(network: GatedModel, numbered: DataFrame, total: int) -> GatedMo
             if read:
                 yield pd.DataFrame({"read": [read], "weights": [own.weights().tobytes()]})
 
-        texts = numbered.where((F.col("row") + number) % ROUNDS < readings).select("ids").coalesce(tasks)
+        texts = numbered.where(F.col("row") % ROUNDS == number).select("ids").coalesce(tasks)
         read, weights = (map_texts(texts, fit, "read long, weights binary").rdd
                          .map(lambda r: (r["read"], np.frombuffer(r["weights"], np.float32) * np.float32(r["read"])))
                          .treeAggregate((0, np.float32(0)), add_pairs, add_pairs))

@@ -29,8 +29,9 @@ from retailstar.operators.dimensions import (
 from retailstar.operators.facts import build_facts, lookup_losses
 from retailstar.operators.keys import assign_keys
 from retailstar.operators.merge import insert_if_absent
+from retailstar.operators.spend_sample import customer_spend, spend_weighted_sample
 from retailstar.operators.validation import split_valid, validate_lines
-from retailstar.plans import activity, approx, baskets, dashboard, history, loyalty, publish, replay, reports
+from retailstar.plans import activity, approx, baskets, best_sellers, dashboard, drift, history, loyalty, price_bands, publish, replay, reports
 from retailstar.plans.customers import apply_customer_updates, duplicate_customer_rows
 from retailstar.plans.growth_updates import GrowthReport
 from retailstar.plans.load import LoadResult, LoadStopped, load_batch, merged_dimensions
@@ -488,6 +489,27 @@ def rolling_active_customers_job(spark, src):
     return activity.rolling_active_customers(_staged(activity.activity_summary(history_star(spark, src)), "activity-summary"))
 
 
+def trending_articles_job(spark, src):
+    """Best-selling articles of the last four weeks for every day, from stored daily summaries."""
+    star = history_star(spark, src)
+    return best_sellers.trending_articles(_staged(best_sellers.best_seller_summary(star), "best-sellers"), star.dim_article)
+
+
+def garment_price_bands_job(spark, src):
+    """Usual price range per garment type over the last twelve months, from stored monthly summaries."""
+    return price_bands.rolling_price_bands(_staged(price_bands.price_summary(history_star(spark, src)), "price-summary"))
+
+
+def spend_weighted_sample_job(spark, src):
+    """Customers of one year sampled by spend, each with the revenue it stands for."""
+    return spend_weighted_sample(_staged(customer_spend(_year(spark, src)), "customer-spend"), FRACTION, SEED)
+
+
+def feed_drift_by_month_job(spark, src):
+    """Columns of the purchase feed whose values changed in kind from one month to the next."""
+    return drift.drift_by_month(_staged(drift.value_counts(_purchases(spark, src), _articles(spark, src)), "value-counts"))
+
+
 def arrived_sales(spark: SparkSession, src: str) -> DataFrame:
     """The sales of every year summed by customer, date and arrival day, with today's cohorts."""
     valid, _ = split_valid(_purchases(spark, src).where(F.col("t_dat").isNotNull()))

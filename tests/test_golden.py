@@ -135,3 +135,38 @@ def test_slice_restarts_growth(golden):
         (D(2019, 4, 1), "Gen Z", 1, dec("0.30"), dec("0.15"), dec("100.00")),
         (D(2019, 2, 1), "Gen Z", 1, dec("0.15"), None, None),
     ]
+
+
+def test_monthly_channel_activity(golden):
+    found = rows(reports.monthly_channel_activity(Star.from_warehouse(golden[0])))
+    assert found == [(D(2019, 1, 1), 2, 1, 2, dec("0.2")), (D(2019, 2, 1), 2, 1, 1, dec("0.15")),
+                     (D(2019, 4, 1), 1, 1, 1, dec("0.15")), (D(2019, 4, 1), 2, 1, 2, dec("0.15")),
+                     (D(2019, 6, 1), 1, 1, 1, dec("0")), (D(2019, 7, 1), 1, 1, 1, dec("0.04")), (D(2019, 9, 1), 2, 2, 2, dec("0.06")),
+                     (D(2019, 12, 1), 1, 1, 1, dec("0.02")), (D(2019, 12, 1), 2, 1, 1, dec("0.050831"))]
+
+
+def test_quarters_have_no_growth_from_nothing(golden):
+    found = reports.quarterly_revenue_by_cohort(Star.from_warehouse(golden[0]))
+    assert rows(found.where("generation_cohort in ('Gen Z', 'Millennial')").drop("year")) == [
+        (1, "Gen Z", dec("0.35"), 1, None, None), (2, "Gen Z", dec("0.3"), 1, dec("0.35"), dec("-14.29")),
+        (2, "Millennial", dec("0"), 1, None, None), (3, "Millennial", dec("0.04"), 1, dec("0"), None)]
+
+
+def test_top_products_by_volume_keep_ties_and_unnamed_types(golden):
+    found = reports.top_products_by_volume(Star.from_warehouse(golden[0])).where("generation_cohort = 'Gen Z'").drop("generation_cohort")
+    assert rows(found) == [("TROUSERS", 2, dec("0.2"), 1), ("DRESS", 1, dec("0.15"), 2), ("SWEATER", 1, dec("0.1"), 2),
+                           ("T-SHIRT", 1, dec("0.15"), 2), (None, 1, dec("0.05"), 2)]
+
+
+def test_product_type_growth_skips_months_without_sales(golden):
+    found = reports.product_type_monthly_growth(Star.from_warehouse(golden[0]))
+    found = {(r.product_type, r.sales_month.month): (r.revenue, r.sales_count, r.previous_revenue, r.growth_pct) for r in found.collect()}
+    assert found["TROUSERS", 1] == (dec("0.2"), 2, None, None) and found["TROUSERS", 6] == (dec("0"), 1, dec("0.2"), dec("-100"))
+    assert found["TROUSERS", 7] == (dec("0.04"), 1, dec("0"), None)
+    assert found["T-SHIRT", 9] == (dec("0.06"), 2, dec("0.15"), dec("-60")) and found[None, 4] == (dec("0.05"), 1, None, None)
+
+
+def test_retention_counts_months_after_a_purchase(golden):
+    found = reports.monthly_retention_rate(Star.from_warehouse(golden[0])).where("generation_cohort in ('Gen Z', 'Millennial')")
+    assert {(r.generation_cohort, r.sales_month.month): (r.previous_active, r.retained) for r in found.collect()} == {
+        ("Gen Z", 2): (1, 1), ("Gen Z", 3): (1, 0), ("Gen Z", 5): (1, 0), ("Millennial", 7): (1, 0), ("Millennial", 8): (1, 0)}

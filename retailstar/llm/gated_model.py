@@ -130,16 +130,17 @@ class GatedModel:
         total = np.zeros(len(texts))
         state = np.zeros((len(texts), STATE), np.float32)
         last = np.full(len(texts), START)
-        states, read = [], []
+        states, read, waiting = [], [], 0
         for at, n in enumerate(running):
             state, _ = self.step(state[:n], last[:n])
             last = words[starts[:n] + at]
             states.append(state)
             read.append(last)
-            if sum(map(len, read)) >= window or at + 1 == len(running):
+            waiting += n
+            if waiting >= window or at + 1 == len(running):
                 found, _ = self.log_chances(np.concatenate(states), np.concatenate(read))
                 total += np.bincount(np.concatenate([np.arange(len(r)) for r in read]), found, len(texts))
-                states, read = [], []
+                states, read, waiting = [], [], 0
         return total
 
     def fit(self, batches: Iterable[list[np.ndarray]], rate: float = 0.01, length: int = 24) -> int:

@@ -60,6 +60,14 @@ def test_scores_and_counts_of_whole_texts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_scores_without_training_texts_and_without_rows(spark):
+    docs = spark.createDataFrame([(1, "word " * 200_000), (1, None), (None, "other")], "doc_id long, text string")
+    found = {r.n_tokens: r for r in score_documents(docs, F.lit(True)).collect()}
+    assert set(found) == {200_001, 1, 2}
+    assert all((r.n_known, r.train_tokens) == (0, 0) and math.isfinite(r.score) and abs(r.base_score) < 1e-6 for r in found.values())
+    assert score_documents(docs.limit(0), F.lit(False)).collect() == []
+
+
 def test_network_learns_from_every_text(spark):
     """A phrase that only the texts with the last hashes of their ids hold is learned too."""
     ids = [r.id for r in spark.range(2400).orderBy(F.xxhash64("id"), "id").collect()]

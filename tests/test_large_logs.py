@@ -1,6 +1,7 @@
 """Steps that read every purchase line do not sort the lines by customer, since one customer may
 hold a tenth of them."""
 
+from retailstar.jobs import purchase_line_validation_job
 from retailstar.operators.validation import validate_lines
 from tests import fixtures
 
@@ -15,3 +16,13 @@ def test_validation_does_not_sort_lines(spark):
     plan = final_plan(checked)
     assert "ShuffledHashJoin [customer_id" in plan and "Sort [" not in plan
     assert {r["customer_id"] for r in checked.where("reason is not null").collect()} == {"c9"}
+
+
+def test_rejected_and_clean_lines_are_stored_apart(spark, scratch):
+    fixtures.purchases(spark).write.parquet(f"{scratch}/purchases.parquet")
+    fixtures.shoppers(spark).write.parquet(f"{scratch}/shoppers.parquet")
+    fixtures.articles(spark).write.parquet(f"{scratch}/articles.parquet")
+    rejected = purchase_line_validation_job(spark, scratch)
+    assert [(r["customer_id"], r["reason"]) for r in rejected.collect()] == [("c9", "unknown_customer")]
+    clean = rejected.inputFiles()[0].rpartition("/quarantine/")[0] + "/clean"
+    assert spark.read.parquet(clean).count() == len(fixtures.SALES) - 1

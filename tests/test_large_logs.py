@@ -1,8 +1,13 @@
-"""Steps that read every purchase line do not sort the lines by customer, since one customer may
-hold a tenth of them."""
+"""Steps that read every purchase line neither sort the lines by customer, since one customer may
+hold a tenth of them, nor carry the long customer ids further than needed."""
+
+from pyspark.sql import functions as F
 
 from retailstar.jobs import purchase_line_validation_job
+from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
 from retailstar.operators.validation import validate_lines
+from retailstar.plans.load import STAGED_FACT_COLUMNS
+from retailstar.plans.warehouse import Warehouse
 from tests import fixtures
 
 
@@ -18,6 +23,35 @@ def test_validation_does_not_sort_lines(spark):
     assert {r["customer_id"] for r in checked.where("reason is not null").collect()} == {"c9"}
 
 
+def test_large_lookups_do_not_sort_lines(spark, scratch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    Warehouse(spark, scratch)
+    spark.conf.set(limit, "-1")  # as if every table were too large to send to all tasks
+    try:
+        found = fixtures.purchases(spark).join(fixtures.shoppers(spark), "customer_id").select("customer_id", "price", "age")
+        plan = final_plan(found)
+    finally:
+        spark.conf.set(limit, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sale_ids_follow_the_customer_id_without_carrying_it(spark):
+    customers = spark.createDataFrame([(f"c{i}", 100 - i) for i in range(1, 9)], "customer_id_nk string, customer_sk long")
+    articles = spark.createDataFrame([(f"{i:010d}", i) for i in range(1, 7)], "article_id_nk string, article_sk long")
+    channels = spark.createDataFrame([(1, 1), (2, 2)], "sales_channel_id int, channel_sk long")
+    # Enough lines of one day that several share a bucket.
+    lines = (fixtures.purchases(spark).crossJoin(spark.range(400).withColumnRenamed("id", "n"))
+             .withColumn("price", F.col("n") / 1000).withColumn("t_dat", F.lit("2019-05-01").cast("date")).drop("n"))
+    facts = resolve_facts(lines, customers, articles, channels)
+    assert "customer_id" not in STAGED_FACT_COLUMNS
+    rows = with_sale_ids(facts).select("sale_id", *LINE_VALUES).orderBy("sale_id").collect()
+    assert len({r["sale_id"] for r in rows}) == len(rows) == 13 * 400
+    for one, two in zip(rows, rows[1:]):
+        if one["sale_id"] >> 32 == two["sale_id"] >> 32:
+            assert tuple(one[1:]) <= tuple(two[1:])
+
+
 def test_rejected_and_clean_lines_are_stored_apart(spark, scratch):
     fixtures.purchases(spark).write.parquet(f"{scratch}/purchases.parquet")
     fixtures.shoppers(spark).write.parquet(f"{scratch}/shoppers.parquet")

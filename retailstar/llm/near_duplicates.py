@@ -12,8 +12,11 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
    meet every partner: common passages and hot keys come last in that order.
 3. Groups that meet form clusters.  Members of a cluster are expanded and verified on whole
    sets, walking from each text to those not reached yet, so that a cluster yields as many
-   links as it has texts and never all its pairs.  Clusters larger than a block are
-   verified in pairs of blocks, which bounds a task by its number of shingles.
+   links as it has texts and never all its pairs.
+4. Short texts may meet over common passages alone, and the clusters they form grow faster than
+   the corpus.  Clusters larger than a block are therefore searched again by the rarest shingles
+   of whole sets, which loses no link.  What is still larger is verified in pairs of blocks, which
+   bounds a task by its number of shingles.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import types as T
 
 from retailstar.llm.graph import components
 from retailstar.llm.shingles import shingle_set
-from retailstar.llm.tables import map_texts, stored
+from retailstar.llm.tables import likely_among, map_texts, stored
 from retailstar.operators.joins import small_side
 
 PERCENT = 80
@@ -135,6 +138,27 @@ def candidate_clusters(groups: DataFrame) -> DataFrame:
     return components(rarest.join(hubs, "token").select("a", F.col("lead").alias("b")))
 
 
+def with_sizes(members: DataFrame) -> DataFrame:
+    """``members`` (``doc_id``, ``weight``, ``cluster``) of clusters with several texts, with the
+    ``size`` of the cluster in shingles."""
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("weight").alias("size")).where("texts > 1")
+    return members.join(sizes.drop("texts"), "cluster")
+
+
+def split_clusters(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` of large clusters in smaller ones that keep all links.  Linked sets share
+    ``PERCENT`` of either, so each meets the other by one of its rarest shingles."""
+    def wholes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(t) for t in batch["text"]]
+            yield pd.DataFrame({"lead": batch["doc_id"], "needed": [len(s) - prefix_size(len(s)) + 1 for s in found], "prefix": found})
+
+    texts = likely_among(docs.select("doc_id", "text"), members, "doc_id").join(members.select("doc_id"), "doc_id")
+    groups = stored(map_texts(texts, wholes, "lead long, needed int, prefix array<long>"), "near-wholes")
+    roots = candidate_clusters(groups).select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"))
+    return with_sizes(members.select("doc_id", "weight").join(roots, "doc_id"))
+
+
 def near_duplicate_links(docs: DataFrame, features: DataFrame) -> DataFrame:
     """(``a``, ``b``) links between the first documents of different shingle sets, enough of
     them to connect all that is connected."""
@@ -143,23 +167,25 @@ def near_duplicate_links(docs: DataFrame, features: DataFrame) -> DataFrame:
     texts = (features.where("n_shingles > 0").groupBy("set_key", "group_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight"))
              .join(leads, "group_key").join(clusters.withColumnRenamed("node", "lead"), "lead", "left")
              .select("doc_id", "weight", F.coalesce("root", "lead").alias("cluster")))
-    sizes = texts.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("weight").alias("size")).where("texts > 1")
-    members = stored(texts.join(sizes, "cluster"), "near-members")
+    members = stored(with_sizes(texts), "near-members")
+    large = F.col("size") > BLOCK
+    if not members.where(large).isEmpty():
+        members = stored(members.where(~large).unionByName(split_clusters(docs, members.where(large))), "near-members")
     tasks = max(1, (members.agg(F.sum("weight")).first()[0] or 0) // (BLOCK // 2))
     blocks = F.ceil(F.col("size") / BLOCK)
     mine = F.pmod(F.xxhash64("doc_id"), blocks)
-    members = members.select("doc_id", F.explode(F.when(
+    parts = members.select("doc_id", F.explode(F.when(
         F.col("size") <= BLOCK, F.array(F.struct(F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), F.lit(-1).cast("long").alias("x"), F.lit(-1).cast("long").alias("y"))))
         .otherwise(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
             F.col("cluster").alias("task"), F.least(other, mine).alias("x"), F.greatest(other, mine).alias("y"))))).alias("part"))
-    wanted = small_side(members)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["part"]].assign(doc_id=batch["doc_id"], shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
-    schema = T.StructType([T.StructField("part", members.schema["part"].dataType)]).add("doc_id", "long").add("shingles", "binary")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("part", "doc_id", "text")
+    schema = T.StructType([T.StructField("part", parts.schema["part"].dataType)]).add("doc_id", "long").add("shingles", "binary")
+    # The members grow with the corpus, so they are joined by shuffle, and only texts that may be members take part.
+    texts = likely_among(docs.select("doc_id", "text"), members, "doc_id").join(parts, "doc_id").select("part", "doc_id", "text")
     return map_texts(texts, sets, schema).groupBy("part").applyInPandas(verify, "a long, b long")
 
 

@@ -15,6 +15,8 @@ BATCH_BYTES = 4 << 20
 # Largest table, in rows and in bytes of JSON, that is sent to every task.
 SENT_ROWS = 1_000_000
 SENT_BYTES = 64 << 20
+# Bits of the filter that ``likely_among`` sends to every task, 64 to a row.
+FILTER_BITS = 1 << 23
 
 
 class Remembered(dict):
@@ -54,6 +56,17 @@ def small_table(df: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(table) if rows <= SENT_ROWS and (size or 0) <= SENT_BYTES else table
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` occurs in ``keys``, and a few others.  Each key sets one bit by its
+    hash, so what is sent to every task has a bounded size, however many keys there are."""
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    return (rows.withColumn("_word", word).join(F.broadcast(bits), "_word")
+            .where(F.getbit("_bits", place) == 1).select(rows.columns))
+
+
 def map_texts(docs: DataFrame, work: Callable, schema: T.StructType | str) -> DataFrame:
     """``docs.mapInPandas`` in batches of about ``BATCH_BYTES``, so that a worker's memory does
     not depend on how long the texts are.  The bound is a setting of the session and stays."""

@@ -12,7 +12,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar.llm import near_duplicates
+from retailstar.llm import near_duplicates, tables
 from retailstar.llm.decontamination import contamination, remove_contaminated
 from retailstar.llm.exact_dedup import ContentStore, deduplicate_stream
 from retailstar.llm.graph import components
@@ -77,6 +77,33 @@ def test_common_tokens_are_counted_before_the_shuffle(spark):
     assert "partial_count" in plan and "Window" not in plan
 
 
+def test_members_of_clusters_are_joined_by_shuffle(spark, texts):
+    docs = table(spark, texts)
+    features = tables.stored(tables.map_texts(
+        docs, near_duplicates.describe, "doc_id long, n_shingles long, set_key binary, group_key binary, needed int, prefix array<long>"), "features")
+    plan = near_duplicates.near_duplicate_links(docs, features)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" not in plan
+    assert plan.count("strategy=broadcast") == 1  # the filter, whose size does not depend on the corpus
+
+
+def test_large_clusters_are_split_where_texts_share_little(spark, monkeypatch):
+    # Made-up texts: pairs of near copies, all of which hold the same passage.
+    passage = [f"common{i}" for i in range(12)]
+    texts = {2 * k + copy: " ".join([f"own{k}x{i}" for i in range(30)] + passage + ["end"] * copy) for k in range(20) for copy in range(2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    members = spark.createDataFrame([(i, 40, 0, 1600) for i in texts], "doc_id long, weight long, cluster long, size long")
+    found = near_duplicates.split_clusters(docs, members).collect()
+    assert {(r.doc_id, r.cluster) for r in found} == {(i, i - i % 2) for i in texts}
+    assert {r.size for r in found} == {80}
+
+
+def test_filter_keeps_all_rows_with_a_key(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FILTER_BITS", 1 << 12)
+    keys = spark.range(0, 3000, 10).select(F.col("id").alias("doc_id"))
+    found = {r.doc_id for r in tables.likely_among(spark.range(3000).withColumnRenamed("id", "doc_id"), keys, "doc_id").collect()}
+    assert set(range(0, 3000, 10)) <= found and len(found) < 900
+
+
 def test_spanning_links_do_not_list_all_pairs():
     sets = [shingle_set(" ".join(["word%d" % i for i in range(200)] + [f"own{n}"])) for n in range(40)]
     assert len(spanning_links(list(range(40)), sets)) == 39

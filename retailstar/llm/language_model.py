@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.gated_model import OTHER, VOCABULARY, GatedModel
-from retailstar.llm.shingles import hashes, word_hashes
+from retailstar.llm.shingles import hash_word, word_hashes
 from retailstar.llm.tables import map_texts, stored
 
 FREQUENT_WORDS = 250_000
 ROUNDS = 6
 TASK_TOKENS = 500_000  # a task fits at least so many in a round
-END = np.array([hashes[b"\n"]], np.uint64)  # no word holds a line end
+END = np.array([hash_word(b"\n")], np.uint64)  # no word holds a line end
 
 
 def tokens(text: str | None) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.llm.shingles import hashes, joined
+from retailstar.llm.shingles import hash_word, joined
 from retailstar.llm.tables import map_texts, stored, text_or_empty
 
 LONGEST = 4  # words
@@ -36,7 +36,7 @@ PORTION = 1 << 20  # characters of text that a task cuts into words at a time
 
 # Marks that end a piece become line ends, tabs become spaces.
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
-END = np.uint64(hashes[b"\n"])
+END = np.uint64(hash_word(b"\n"))
 
 
 def portions(batch: pd.DataFrame) -> Iterator[tuple[str, list[str]]]:
@@ -54,9 +54,9 @@ def words_of(texts: list[str]) -> list[bytes]:
 
 def runs(words: list[bytes], lang: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length the places of all phrases, which never cross a line end, and their hashes."""
-    single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    single = np.fromiter(map(hash_word, words), np.uint64, len(words))
     inside = single != END
-    run, whole = joined(np.full(len(single), hashes[lang.encode()], np.uint64), single), inside
+    run, whole = joined(np.full(len(single), hash_word(lang.encode()), np.uint64), single), inside
     for length in range(1, LONGEST + 1):
         if length > 1:
             run, whole = joined(run[:-1], single[length - 1:]), whole[:-1] & inside[length - 1:]

@@ -5,28 +5,15 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from retailstar.llm.tables import Remembered
-
 SHINGLE = 5
+hash_word = xxhash.xxh3_64_intdigest  # faster than a look into a large table of known words
 LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordHashes(Remembered):
-    """64-bit hash of each word, remembered for words met lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        self.remember(word, value)
-        return value
-
-
-hashes = WordHashes()
-
-
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash for each word: runs without white space, A to Z lower-cased."""
     words = (text or "").encode().lower().split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(hash_word, words), np.uint64, len(words))
 
 
 def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ hold a tenth of them, nor carry the long customer ids further than needed."""
 from pyspark.sql import functions as F
 
 from retailstar.jobs import purchase_line_validation_job
+from retailstar.operators.dimensions import batch_buyers
 from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
 from retailstar.operators.validation import validate_lines
 from retailstar.plans.load import STAGED_FACT_COLUMNS
@@ -16,6 +17,17 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+def shuffled_plan(spark, df) -> str:
+    """The plan as if every table were too large to send to all tasks."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_validation_does_not_sort_lines(spark):
     checked = validate_lines(fixtures.purchases(spark), fixtures.shoppers(spark), fixtures.articles(spark))
     plan = final_plan(checked)
@@ -60,3 +72,19 @@ def test_rejected_and_clean_lines_are_stored_apart(spark, scratch):
     assert [(r["customer_id"], r["reason"]) for r in rejected.collect()] == [("c9", "unknown_customer")]
     clean = rejected.inputFiles()[0].rpartition("/quarantine/")[0] + "/clean"
     assert spark.read.parquet(clean).count() == len(fixtures.SALES) - 1
+
+
+def test_lines_meet_the_customers_by_hash(spark):
+    customers = spark.createDataFrame([(f"c{i}", i) for i in range(1, 9)], "customer_id_nk string, customer_sk long")
+    articles = spark.createDataFrame([(f"{i:010d}", i) for i in range(1, 7)], "article_id_nk string, article_sk long")
+    channels = spark.createDataFrame([(1, 1), (2, 2)], "sales_channel_id int, channel_sk long")
+    facts = resolve_facts(fixtures.purchases(spark), customers, articles, channels).select(*STAGED_FACT_COLUMNS)
+    assert "hashpartitioning(customer_id" not in shuffled_plan(spark, facts)
+
+
+def test_buyers_are_found_by_hash(spark):
+    lines = fixtures.purchases(spark).unionByName(fixtures.purchases(spark).limit(1).withColumn("customer_id", F.lit(None).cast("string")))
+    buyers = batch_buyers(lines, fixtures.shoppers(spark))
+    assert "hashpartitioning(customer_id" not in shuffled_plan(spark, buyers)
+    known = {r["customer_id"] for r in fixtures.shoppers(spark).collect()}
+    assert {r["customer_id"] for r in buyers.collect()} == known & {r["customer_id"] for r in lines.collect()}

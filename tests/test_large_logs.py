@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from retailstar.jobs import purchase_line_validation_job
 from retailstar.operators.dimensions import batch_buyers
 from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
+from retailstar.operators.merge import type1_upsert
 from retailstar.operators.validation import validate_lines
 from retailstar.plans.load import STAGED_FACT_COLUMNS
 from retailstar.plans.warehouse import Warehouse
@@ -88,3 +89,10 @@ def test_buyers_are_found_by_hash(spark):
     assert "hashpartitioning(customer_id" not in shuffled_plan(spark, buyers)
     known = {r["customer_id"] for r in fixtures.shoppers(spark).collect()}
     assert {r["customer_id"] for r in buyers.collect()} == known & {r["customer_id"] for r in lines.collect()}
+
+
+def test_upsert_joins_the_stored_rows_once(spark):
+    stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "sk long, nk string, c string")
+    merged = type1_upsert(stored, spark.createDataFrame([("b", None), ("d", "z")], "nk string, c string"), "nk", "sk", ["c"], check=False)
+    assert {tuple(r) for r in merged.collect()} == {(1, "a", "x"), (2, "b", None), (3, "d", "z")}
+    assert "FullOuter" not in shuffled_plan(spark, merged) and "RightOuter" not in shuffled_plan(spark, merged)

@@ -3,7 +3,7 @@ hold a tenth of them, nor carry the long customer ids further than needed."""
 
 from pyspark.sql import functions as F
 
-from retailstar.jobs import purchase_line_validation_job
+from retailstar.jobs import arrived_sales, purchase_line_validation_job
 from retailstar.operators.dimensions import batch_buyers
 from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
 from retailstar.operators.merge import type1_upsert
@@ -96,3 +96,9 @@ def test_upsert_joins_the_stored_rows_once(spark):
     merged = type1_upsert(stored, spark.createDataFrame([("b", None), ("d", "z")], "nk string, c string"), "nk", "sk", ["c"], check=False)
     assert {tuple(r) for r in merged.collect()} == {(1, "a", "x"), (2, "b", None), (3, "d", "z")}
     assert "FullOuter" not in shuffled_plan(spark, merged) and "RightOuter" not in shuffled_plan(spark, merged)
+
+
+def test_growth_report_takes_short_customer_keys(spark, scratch):
+    for name, table in [("purchases", fixtures.purchases), ("shoppers", fixtures.shoppers), ("articles", fixtures.articles)]:
+        table(spark).write.parquet(f"{scratch}/{name}.parquet")
+    assert all(r["customer_id"].isdigit() for r in arrived_sales(spark, scratch).collect())

@@ -40,14 +40,15 @@ def sales_by_version(versions: DataFrame, star: Star) -> DataFrame:
     """``versions`` with the lines and revenue of each, 0 without sales.
 
     A customer's sales are summed by day and sorted together with the versions, so each day takes
-    the last version before it.  However often a customer buys, a day is one row."""
+    the last version before it.  However often a customer buys, a day is one row, and it carries the
+    short surrogate key.  Customers without one have no sales."""
     days = (star.fact.groupBy("customer_sk", "date_sk").agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
-            .join(star.dim_customer.select("customer_sk", "customer_id_nk"), "customer_sk")
-            .select("customer_id_nk", F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("day"), "lines", "revenue"))
-    starts = versions.select("customer_id_nk", F.col("valid_from").alias("day"), "version")
-    in_time = Window.partitionBy("customer_id_nk").orderBy(F.asc_nulls_first("day"), F.desc_nulls_last("version"))
+            .select("customer_sk", F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("day"), "lines", "revenue"))
+    keyed = versions.join(star.dim_customer.select("customer_id_nk", "customer_sk"), "customer_id_nk", "left")
+    starts = keyed.where("customer_sk is not null").select("customer_sk", F.col("valid_from").alias("day"), "version")
+    in_time = Window.partitionBy("customer_sk").orderBy(F.asc_nulls_first("day"), F.desc_nulls_last("version"))
     sums = (starts.unionByName(days, allowMissingColumns=True)
             .withColumn("version", F.last("version", ignorenulls=True).over(in_time))
-            .groupBy("customer_id_nk", "version")
-            .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue")))
-    return versions.join(sums, ["customer_id_nk", "version"])
+            .groupBy("customer_sk", "version").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
+    return keyed.join(sums, ["customer_sk", "version"], "left").select(
+        *versions.columns, F.coalesce("lines", F.lit(0)).alias("lines"), money(F.coalesce("revenue", F.lit(0))).alias("revenue"))

@@ -7,6 +7,8 @@ from retailstar.jobs import arrived_sales, purchase_line_validation_job
 from retailstar.operators.dimensions import batch_buyers
 from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
 from retailstar.operators.merge import type1_upsert
+from retailstar.plans.history import customer_versions, sales_by_version
+from retailstar.plans.star import Star
 from retailstar.operators.validation import validate_lines
 from retailstar.plans.load import STAGED_FACT_COLUMNS
 from retailstar.plans.warehouse import Warehouse
@@ -75,6 +77,9 @@ def test_rejected_and_clean_lines_are_stored_apart(spark, scratch):
     assert spark.read.parquet(clean).count() == len(fixtures.SALES) - 1
 
 
+CUSTOMERS = "customer_sk long, customer_id_nk string, age int, generation_cohort string, club_member_status string, fashion_news_frequency string, postal_code string"
+
+
 def test_lines_meet_the_customers_by_hash(spark):
     customers = spark.createDataFrame([(f"c{i}", i) for i in range(1, 9)], "customer_id_nk string, customer_sk long")
     articles = spark.createDataFrame([(f"{i:010d}", i) for i in range(1, 7)], "article_id_nk string, article_sk long")
@@ -102,3 +107,14 @@ def test_growth_report_takes_short_customer_keys(spark, scratch):
     for name, table in [("purchases", fixtures.purchases), ("shoppers", fixtures.shoppers), ("articles", fixtures.articles)]:
         table(spark).write.parquet(f"{scratch}/{name}.parquet")
     assert all(r["customer_id"].isdigit() for r in arrived_sales(spark, scratch).collect())
+
+
+def test_days_of_sales_meet_the_versions_by_surrogate_key(spark):
+    dim = spark.createDataFrame([(7, "c1", 24, "Gen Z", None, None, None)], CUSTOMERS)
+    updates = spark.createDataFrame([("2019-05-02", "c1", 60.0), ("2019-05-02", "c2", 30.0)], "day string, customer_id string, age double").select(
+        F.to_date("day").alias("delivered_on"), "customer_id", "age", *[F.lit(None).cast("string").alias(c) for c in ("club_member_status", "fashion_news_frequency", "postal_code")])
+    fact = spark.createDataFrame([(20190501, 7, 1.0), (20190502, 7, 2.0), (20190503, 7, 4.0)], "date_sk int, customer_sk long, price double").withColumn("price", F.col("price").cast("decimal(10,6)"))
+    found = sales_by_version(customer_versions(dim, updates), Star(fact, None, dim, None, None))
+    assert {(r["customer_id_nk"], r["version"], r["lines"], int(r["revenue"])) for r in found.collect()} == {("c1", 1, 1, 1), ("c1", 2, 2, 6), ("c2", 1, 0, 0)}
+    window = next(line for line in shuffled_plan(spark, found).splitlines() if "Window [last(version" in line)
+    assert "], [customer_sk" in window

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.plans.star import Star, money
@@ -49,9 +49,21 @@ def _best(days: DataFrame, period: str, shown: Decimal) -> DataFrame:
 
 
 def trending_articles(summary: DataFrame, dim_article: DataFrame, days: int = DAYS, shown: Decimal = SHOWN) -> DataFrame:
-    """Best sellers of the last ``days`` days, for every day with sales."""
-    open_days = summary.select(F.col("day").alias("as_of")).distinct()
-    moved = summary.select("*", F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("as_of"))
-    return (_best(moved.join(open_days, "as_of", "left_semi"), "as_of", shown)
+    """Best sellers of the last ``days`` days, for every day with sales.
+
+    A day's revenue enters an article's running sum on that day and leaves it ``days`` later, so
+    two rows are sorted for each row of the summary, not one for each day of the window."""
+    sold = summary.groupBy("day").agg(money(F.sum("revenue")).alias("revenue"))
+    window = Window.orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)  # one row per day
+    totals = sold.select(F.col("day").alias("as_of"), money(F.sum("revenue").over(window)).alias("window_revenue"))
+    moves = F.array(F.struct(F.col("day").alias("since"), F.col("revenue").alias("change")),
+                    F.struct(F.date_add("day", days).alias("since"), (-F.col("revenue")).alias("change")))
+    changes = (summary.where("article_sk is not null").select("article_sk", F.inline(moves))
+               .groupBy("article_sk", "since").agg(F.sum("change").alias("change")))
+    in_time = Window.partitionBy("article_sk").orderBy("since")
+    sums = changes.select("article_sk", "since", F.lead("since").over(in_time).alias("until"), money(F.sum("change").over(in_time)).alias("revenue"))
+    held = sums.where("revenue > 0").select("article_sk", "revenue", F.explode(F.sequence("since", F.date_sub("until", 1))).alias("as_of"))
+    return (held.join(F.broadcast(totals), "as_of").where(F.col("revenue") >= F.col("window_revenue") * F.lit(shown))
+            .withColumn("revenue_est", F.col("revenue").cast("double"))
             .join(dim_article.select("article_sk", "article_id_nk"), "article_sk")
             .select("as_of", "article_id_nk", "revenue_est", "window_revenue"))

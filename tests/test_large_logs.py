@@ -7,6 +7,7 @@ from retailstar.jobs import arrived_sales, purchase_line_validation_job
 from retailstar.operators.dimensions import batch_buyers
 from retailstar.operators.facts import LINE_VALUES, resolve_facts, with_sale_ids
 from retailstar.operators.merge import type1_upsert
+from retailstar.plans.best_sellers import trending_articles
 from retailstar.plans.history import customer_versions, sales_by_version
 from retailstar.plans.star import Star
 from retailstar.operators.validation import validate_lines
@@ -118,3 +119,13 @@ def test_days_of_sales_meet_the_versions_by_surrogate_key(spark):
     assert {(r["customer_id_nk"], r["version"], r["lines"], int(r["revenue"])) for r in found.collect()} == {("c1", 1, 1, 1), ("c1", 2, 2, 6), ("c2", 1, 0, 0)}
     window = next(line for line in shuffled_plan(spark, found).splitlines() if "Window [last(version" in line)
     assert "], [customer_sk" in window
+
+
+def test_best_sellers_do_not_repeat_the_summary_for_each_day(spark):
+    summary = spark.createDataFrame([("2019-05-01", 1, 3), ("2019-05-03", 2, 1), ("2019-05-05", None, 2)], "day string, article_sk long, revenue int").select(
+        F.to_date("day").alias("day"), "article_sk", F.col("revenue").cast("decimal(20,6)").alias("revenue"))
+    names = spark.createDataFrame([(1, "one"), (2, "two")], "article_sk long, article_id_nk string")
+    found = trending_articles(summary, names, days=3)
+    assert {(r["as_of"].day, r["article_id_nk"], r["revenue_est"], int(r["window_revenue"])) for r in found.collect()} == {
+        (1, "one", 3.0, 3), (3, "one", 3.0, 4), (3, "two", 1.0, 4), (5, "two", 1.0, 3)}
+    assert "sequence(day" not in shuffled_plan(spark, found)

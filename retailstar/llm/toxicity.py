@@ -3,6 +3,8 @@
 P(grade > k) = sigmoid(score(text) - threshold[k]): all thresholds share one score, a sum of
 weights over the distinct words of the text.  A word's weight is the sum of the weights of
 its hashed features, the word and its first letters, so unseen forms of a known stem count.
+Only the features that tell grades apart best have a weight: thousands of common words would
+drown the few that matter, and the fit would not converge.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from retailstar.llm.features import labelled_sample, sigmoid
 from retailstar.llm.tables import Remembered, map_texts
 
 FEATURES = 1 << 17
+WEIGHTED = 1 << 11  # features that get a weight
 STEMS = (4, 5, 6)
 EVERY = 20  # steps between two looks at the loss
 words_of = re.compile(rb"[a-z0-9\x80-\xff]+").findall
@@ -36,6 +39,20 @@ def word_features(word: bytes) -> list[int]:
     return [zlib.crc32(f) % FEATURES for f in (word, *stems)]
 
 
+def telling(ids: np.ndarray, rows: np.ndarray, ranks: np.ndarray, most: int = WEIGHTED) -> np.ndarray:
+    """The feature ids whose presence goes with a rank above some level more often than chance
+    alone would explain, at most the ``most`` strongest.  ``ids`` and ``rows``: the features that
+    occur and their texts; ``ranks``: the grade of each text, counted from 0."""
+    held = np.bincount(ids) / len(ranks)
+    best = np.zeros(len(held))  # in standard deviations
+    for level in range(1, ranks.max() + 1):
+        over = (ranks >= level) - (ranks >= level).mean()
+        best = np.maximum(best, np.abs(np.bincount(ids, over[rows])) / np.sqrt(np.maximum(held * (1 - held), 1e-9) * (over @ over)))
+    # The strongest of n features without any meaning is expected at about sqrt(2 ln n).
+    found = np.flatnonzero(best > np.sqrt(2 * np.log(max(np.count_nonzero(held), 2))))
+    return np.sort(found[np.argsort(-best[found], kind="stable")[:most]])
+
+
 class ToxicityModel(Remembered):
     """Feature weights and thresholds.  As a dict it holds the weights of words met so far."""
 
@@ -56,8 +73,11 @@ class ToxicityModel(Remembered):
         than the share ``least_gain``, or after ``steps``."""
         levels = sorted(set(grades.tolist()))
         rank = np.searchsorted(levels, grades)
-        used, ids = np.unique(np.concatenate(features), return_inverse=True)
+        ids = np.concatenate(features)
         rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
+        used = telling(ids, rows, rank)
+        chosen = np.isin(ids, used)
+        ids, rows = np.searchsorted(used, ids[chosen]), rows[chosen]
         share = row_weights / row_weights.sum()
         at, cuts = np.arange(len(features)), len(levels) - 1
         # One row of parameters: a weight for each feature that occurs, then the thresholds.
@@ -76,7 +96,7 @@ class ToxicityModel(Remembered):
                     break
                 before = loss
             low, high = share / chance * low * (1 - low), share / chance * high * (1 - high)
-            gradient = np.bincount(ids, weights=(low - high)[rows], minlength=len(values))
+            gradient = np.bincount(ids, weights=(low - high)[rows], minlength=len(values)).astype(float)
             gradient[:len(used)] -= decay * values[:len(used)]
             drop = np.bincount(rank, low, len(levels) + 1) - np.bincount(rank + 1, high, len(levels) + 1)
             gradient[len(used):] = -drop[1:1 + cuts]

@@ -119,6 +119,23 @@ def test_toxicity_fit_converges(seed):
     assert np.mean([model.severity(t)[0] == g for t, g in zip(texts[200:], grades[200:])]) > 0.95
 
 
+def test_toxicity_finds_one_word_in_long_texts():
+    """One insult among up to 1500 other words decides the grade."""
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(5000)]
+    texts = [" ".join([*draw.choices(words, k=draw.randint(100, 1500)), *["snark", "grubl", "plonk"][i % 3:][:i % 5 == 0]]) for i in range(1500)]
+    grades = (np.arange(1500) % 5 == 0).astype(int)
+    features = [np.array([f for w in sorted(distinct_words(t)) for f in word_features(w)]) for t in texts[:1000]]
+    model = ToxicityModel.fit(features, grades[:1000], np.ones(1000))
+    found = np.array([model.severity(t)[0] for t in texts[1000:]])
+    assert (found[grades[1000:] == 1] == 1).mean() > 0.95 and (found[grades[1000:] == 0] == 0).mean() > 0.95
+
+
+def test_toxicity_learns_from_texts_without_words():
+    model = ToxicityModel.fit([np.zeros(0, int)] * 4, np.array([0, 0, 0, 1]), np.ones(4))
+    assert model.severity("any")[0] == 0
+
+
 def test_toxicity_grades_keep_their_order(spark):
     """Three grades; ``grubl-`` marks mild and ``snark-`` severe insults."""
     rows, labels = [], []

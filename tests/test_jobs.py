@@ -1,5 +1,7 @@
 """Jobs without a SQL statement, checked by their laws on the small tables."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def test_incremental_load_keeps_only_second_batch_on_shared_days(spark, src):
     assert out.select("sale_id").distinct().count() == out.count()
 
 
+def test_history_keeps_each_customers_rows_together(spark, src):
+    """Neighbours share the customer's long id, which files then store once."""
+    found = jobs.full_history_load_job(spark, src).select(F.spark_partition_id().alias("part"), "customer_id_nk").collect()
+    assert len(list(groupby(found))) == len(set(found)) < len(found)
+
+
 def test_surrogate_keys_laws(spark, src):
     out = jobs.surrogate_key_assign_job(spark, src)
     wh, _ = jobs.year_warehouse(spark, src)
